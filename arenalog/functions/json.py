@@ -35,5 +35,5 @@ def json_string_field(text: Column | str, field: str) -> Column:
     """
     v = F.try_parse_json(_col(text))
     return F.coalesce(
-        F.schema_of_variant(F.try_variant_get(v, f"$.{field}")) == F.lit("STRING"),
+        F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant")) == F.lit("STRING"),
         F.lit(False))

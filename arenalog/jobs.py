@@ -11,10 +11,15 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from arenalog.plans import gold, refresh, silver
+from arenalog import schemas as S
+from arenalog.operators import faults, sampling
+from arenalog.plans import analytics, checks, gold, profiles, refresh, silver, telemetry
 from arenalog.session import ensure_utc, new_run_dir
-from arenalog.sources.tables import Lake, SourceTables
+from arenalog.sources import files, records
+from arenalog.sources.tables import Lake, SourceTables, table_path
+from arenalog.streaming import ingest, live
 
 
 def _src(spark: SparkSession, tables_dir: str) -> SourceTables:
@@ -117,3 +122,325 @@ def run_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = _silver_lake(spark, tables_dir, "gold_refresh")
     report, _ = refresh.gold_refresh(lake)
     return report
+
+
+def _facts(spark: SparkSession, tables_dir: str):
+    events = _events(spark, tables_dir)
+    return (silver.silver_kills(events), silver.silver_damages(events),
+            silver.silver_pickups(events))
+
+
+# Analytics ---------------------------------------------------------------------------
+
+def run_daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.daily_active_players(*_facts(spark, tables_dir))
+
+
+def run_approx_daily_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_daily_players(*_facts(spark, tables_dir))
+
+
+def run_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.weekly_retention(*_facts(spark, tables_dir))
+
+
+def run_player_match_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.player_match_stats(*_facts(spark, tables_dir))
+
+
+def run_weapon_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.weapon_stats(silver.silver_kills(_events(spark, tables_dir)))
+
+
+def run_approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_distance_quantiles(silver.silver_kills(_events(spark, tables_dir)))
+
+
+def run_map_mode_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = _events(spark, tables_dir)
+    summary = gold.match_summary(silver.silver_matches(events), silver.silver_kills(events))
+    return analytics.map_mode_stats(summary)
+
+
+def run_category_pickups_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = _events(spark, tables_dir)
+    return analytics.category_pickups_rollup(silver.silver_pickups(events),
+                                             silver.silver_matches(events))
+
+
+def run_top_killers_per_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = _events(spark, tables_dir)
+    return analytics.top_killers_per_map(silver.silver_kills(events),
+                                         silver.silver_matches(events))
+
+
+def run_nemesis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.nemesis(silver.silver_kills(_events(spark, tables_dir)))
+
+
+def run_nickname_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = _events(spark, tables_dir)
+    return analytics.nickname_history(silver.silver_kills(events), silver.silver_pickups(events))
+
+
+def run_pickup_category_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.pickup_category_pivot(silver.silver_pickups(_events(spark, tables_dir)))
+
+
+def run_actions_after_death(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.actions_after_death(*_facts(spark, tables_dir))
+
+
+def run_events_outside_match_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = _events(spark, tables_dir)
+    return analytics.events_outside_match_window(events, silver.silver_matches(events))
+
+
+def run_match_duration_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.match_duration_mismatch(silver.silver_matches(_events(spark, tables_dir)))
+
+
+def run_hourly_event_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hourly_event_volume(_events(spark, tables_dir))
+
+
+def run_orphan_match_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.orphan_match_events(_events(spark, tables_dir))
+
+
+def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.late_arrivals(_src(spark, tables_dir).envelopes())
+
+
+def run_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bronze = _src(spark, tables_dir).envelopes()
+    return analytics.event_type_counts(bronze, silver.deduplicated_events(bronze))
+
+
+def run_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.offset_gaps(_src(spark, tables_dir).envelopes())
+
+
+def run_duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.duplicate_conflicts(_src(spark, tables_dir).envelopes())
+
+
+def run_sampled_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.stratified_sample(_events(spark, tables_dir), "event_type", 0.01, seed=7)
+
+
+# Checks ------------------------------------------------------------------------------
+
+def run_malformed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _owned(spark, "malformed_events", checks.malformed_events(_events(spark, tables_dir)))
+
+
+def run_quality_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = _src(spark, tables_dir)
+    return checks.quality_breaches(src.ledger(), src.quality_limits())
+
+
+def run_ledger_loss_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.ledger_loss_trend(_src(spark, tables_dir).ledger())
+
+
+def run_snapshot_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.snapshot_issues(_src(spark, tables_dir).snapshots())
+
+
+def run_classify_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = _src(spark, tables_dir)
+    pickups = silver.silver_pickups(silver.deduplicated_events(src.envelopes()))
+    return checks.classify_items(pickups, src.item_catalog())
+
+
+# Profile history ---------------------------------------------------------------------
+
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return silver.player_profile_scd(_src(spark, tables_dir).snapshots())
+
+
+def run_kills_with_tier_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kills = silver.silver_kills(_events(spark, tables_dir))
+    return profiles.kills_with_tier_at_time(kills, _history(spark, tables_dir))
+
+
+def run_tier_matchup_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.tier_matchup_kills(run_kills_with_tier_at_time(spark, tables_dir))
+
+
+def run_tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.tier_transitions(_history(spark, tables_dir))
+
+
+def run_profile_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.profile_as_of(_history(spark, tables_dir))
+
+
+# Telemetry ---------------------------------------------------------------------------
+
+def run_telemetry_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry.telemetry_type_counts(_src(spark, tables_dir).telemetry())
+
+
+def run_telemetry_type_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry.telemetry_type_ranking(_src(spark, tables_dir).telemetry())
+
+
+def run_telemetry_type_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry.telemetry_type_samples(_src(spark, tables_dir).telemetry())
+
+
+def run_matches_with_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry.matches_with_kills(_src(spark, tables_dir).telemetry())
+
+
+# Fault injection ---------------------------------------------------------------------
+
+def run_inject_missing_ids(spark: SparkSession, tables_dir: str, rate: float = 0.03,
+                           seed: int = 0) -> DataFrame:
+    bronze = _src(spark, tables_dir).envelopes()
+    eligible = F.col("event_type").isin(*S.COMBAT_AND_PICKUP)
+    return faults.null_out_ids(bronze, eligible, S.ACCOUNT_ID_FIELDS, rate, seed)
+
+
+def run_inject_duplicates(spark: SparkSession, tables_dir: str, rate: float = 0.01,
+                          seed: int = 0) -> DataFrame:
+    bronze = _src(spark, tables_dir).envelopes()
+    eligible = (F.col("event_type").isNotNull() &
+                ~F.col("event_type").isin(S.MATCH_START, S.MATCH_END))
+    return faults.duplicate_rows(bronze, eligible, rate, seed)
+
+
+def run_shuffle_events(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    return faults.shuffle_rows(_src(spark, tables_dir).envelopes(), seed)
+
+
+# Records and files -------------------------------------------------------------------
+
+def run_quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bad = records.quarantine(_src(spark, tables_dir).broker_records())
+    return _owned(spark, "quarantine", bad)
+
+
+def run_publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages a replay would send; ``records.publish`` writes them to a topic."""
+    return records.encode_records(_src(spark, tables_dir).envelopes())
+
+
+def run_envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kills = silver.silver_kills(_events(spark, tables_dir))
+    return records.encode_events(kills, S.PLAYER_KILL)
+
+
+def run_export_daily_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = posixpath.join(new_run_dir(spark, "export_daily_json"), "daily")
+    files.export_daily_json(_src(spark, tables_dir).envelopes(), folder)
+    return files.read_daily_export(spark, folder)
+
+
+# Ingest and live streams -------------------------------------------------------------
+
+def _broker_date(records_df: DataFrame):
+    row = records_df.agg(F.max("timestamp").alias("m")).first()
+    return (row["m"].date() if row and row["m"] else None)
+
+
+def run_bronze_ingest(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
+    """Land all broker records as Bronze through the stream, then return what landed.
+
+    ``run_date`` defaults to the date of the newest broker record, so a replay of the same
+    topic lands the same rows.
+    """
+    src = _src(spark, tables_dir)
+    run_date = run_date or _broker_date(src.broker_records())
+    run = new_run_dir(spark, "bronze_ingest")
+    bronze_path = posixpath.join(run, "bronze")
+    stream = ingest.file_stream(spark, table_path(tables_dir, "broker_records"), S.TOPIC_RECORD)
+    ingest.land_records(stream, bronze_path, posixpath.join(run, "_checkpoint"),
+                        str(run_date))
+    return spark.read.parquet(bronze_path).select(*S.BRONZE_COLUMNS)
+
+
+def run_full_refresh(spark: SparkSession, tables_dir: str, run_date=None,
+                     run_ts=None) -> DataFrame:
+    """Topic messages to Gold in one scheduled run: land, rebuild Silver, rebuild Gold.
+
+    Bronze history is the landed ``match_envelopes`` table; this run's landings go to the
+    stream sink folder beside it, and Silver reads both.
+    """
+    src = _src(spark, tables_dir)
+    run_date = run_date or _broker_date(src.broker_records())
+    lake = Lake(spark, new_run_dir(spark, "full_refresh"))
+    stream = ingest.file_stream(spark, table_path(tables_dir, "broker_records"), S.TOPIC_RECORD)
+    landed = ingest.land_records(stream, lake.path("bronze", "landed"),
+                                 lake.path("bronze", "_checkpoint"), str(run_date))
+    bronze = src.envelopes().unionByName(
+        spark.read.parquet(lake.path("bronze", "landed")).select(*S.BRONZE_COLUMNS))
+    _, silver_rows = refresh.silver_refresh(spark, lake, bronze, src.snapshots(), run_ts)
+    _, gold_rows = refresh.gold_refresh(lake)
+    stages = [("bronze", landed), ("silver", sum(silver_rows.values()) + 1),
+              ("gold", sum(gold_rows.values()))]
+    return spark.createDataFrame(stages, "stage string, rows_written bigint")
+
+
+def _envelope_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.file_stream(spark, table_path(tables_dir, "match_envelopes"), S.BRONZE)
+
+
+def run_stream_silver_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_silver_kills")
+    out = posixpath.join(run, "kills")
+    live.stream_silver_kills(_envelope_stream(spark, tables_dir), out,
+                             posixpath.join(run, "_checkpoint"))
+    return spark.read.parquet(out)
+
+
+def run_stream_dedup_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_dedup_watermark")
+    out = posixpath.join(run, "events")
+    live.dedup_within_watermark(_envelope_stream(spark, tables_dir), out,
+                                posixpath.join(run, "_checkpoint"))
+    return spark.read.parquet(out)
+
+
+def run_stream_kills_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_kills_per_minute")
+    log = live.Changelog(posixpath.join(run, "counts"), ["match_id", "minute"])
+    live.kills_per_minute(_envelope_stream(spark, tables_dir), log,
+                          posixpath.join(run, "_checkpoint"))
+    return log.latest(spark, live.KILLS_PER_MINUTE)
+
+
+def run_stream_match_status(spark: SparkSession, tables_dir: str,
+                            timeout_seconds: int = 7200) -> DataFrame:
+    run = new_run_dir(spark, "stream_match_status")
+    log = live.Changelog(posixpath.join(run, "state"), ["match_id"])
+    alerts = live.Changelog(posixpath.join(run, "alerts"), ["match_id"])
+    live.match_status(_envelope_stream(spark, tables_dir), log, alerts,
+                      posixpath.join(run, "_checkpoint"), timeout_seconds)
+    return live.match_status_result(spark, log, timeout_seconds)
+
+
+def _first_deliveries(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    """Stream the envelopes through exactly-once dedup into a table, and stream it back."""
+    events = posixpath.join(run, "events")
+    live.stream_first_deliveries(_envelope_stream(spark, tables_dir), events,
+                                 posixpath.join(run, "_checkpoint_events"))
+    return ingest.file_stream(spark, events, S.BRONZE)
+
+
+def run_stream_player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_player_sessions")
+    out = posixpath.join(run, "sessions")
+    live.player_sessions(_first_deliveries(spark, tables_dir, run), out,
+                         posixpath.join(run, "_checkpoint"))
+    return spark.read.parquet(out)
+
+
+def run_stream_live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_live_leaderboard")
+    board = live.Changelog(posixpath.join(run, "board"), ["rank"])
+    live.live_leaderboard(_first_deliveries(spark, tables_dir, run), board,
+                          posixpath.join(run, "_checkpoint"))
+    return live.leaderboard_result(spark, board)
