@@ -393,7 +393,7 @@ def run_stream_silver_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = posixpath.join(run, "kills")
     live.stream_silver_kills(_envelope_stream(spark, tables_dir), out,
                              posixpath.join(run, "_checkpoint"))
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def run_stream_dedup_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,7 +427,7 @@ def _first_deliveries(spark: SparkSession, tables_dir: str, run: str) -> DataFra
     events = posixpath.join(run, "events")
     live.stream_first_deliveries(_envelope_stream(spark, tables_dir), events,
                                  posixpath.join(run, "_checkpoint_events"))
-    return ingest.file_stream(spark, events, S.BRONZE)
+    return ingest.file_stream(spark, events, S.BRONZE).select(*S.BRONZE_COLUMNS)
 
 
 def run_stream_player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,10 +11,8 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from arenalog import schemas as S
 from arenalog.functions import iso_instant
@@ -56,48 +54,56 @@ def _run(df: DataFrame, checkpoint: str, mode: str, batch_fn) -> int:
 # Exactly-once event ids ---------------------------------------------------------------
 
 def first_delivery(stream: DataFrame) -> DataFrame:
-    """Keep each event id once over the whole stream: its first delivery.
+    """Per event id, its earliest delivery so far and when the id was first seen.
 
-    A custom stateful operator: the state of an event id is the fact that it was emitted.
-    Within a micro-batch the copies of one id are ordered by delivery (broker time,
-    partition, offset, landing date); copies arriving in later batches are dropped however
-    late they come. State grows with the number of distinct ids, which the whole-history
-    guarantee requires.
+    A streaming aggregate in update mode: the state holds one row per event id (the
+    copy smallest by delivery order) and is kept in the checkpoint's state store. Each
+    micro-batch's rows carry the batch timestamp, so an output row whose first-seen time
+    equals its last-seen time is an id this batch met for the first time.
     """
-    order = list(DELIVERY_ORDER)
-    others = [c for c in S.BRONZE_COLUMNS if c not in order]
-
-    def pick(key, batches, state):
-        if state.exists:
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(order + others, na_position="first", kind="mergesort")
-        state.update((True,))
-        yield pdf.head(1)
-
+    order = F.struct(*[F.col(c) for c in DELIVERY_ORDER],
+                     *[F.col(c) for c in S.ENVELOPE_COLUMNS if c != "event_id"])
+    carried = [c for c in S.BRONZE_COLUMNS if c != "event_id"]
     return (stream.select(*S.BRONZE_COLUMNS)
+                  .withColumn("_batch_time", F.current_timestamp())
                   .groupBy("event_id")
-                  .applyInPandasWithState(pick, S.BRONZE, "seen boolean", "append",
-                                          GroupStateTimeout.NoTimeout))
+                  .agg(F.min_by(F.struct(*carried), order).alias("_kept"),
+                       F.min("_batch_time").alias("_first_seen"),
+                       F.max("_batch_time").alias("_last_seen")))
+
+
+def new_first_deliveries(updates: DataFrame) -> DataFrame:
+    """Rows of a :func:`first_delivery` batch for ids seen for the first time."""
+    carried = [c for c in S.BRONZE_COLUMNS if c != "event_id"]
+    return (updates.filter(F.col("_first_seen") == F.col("_last_seen"))
+                   .select("event_id", *[F.col(f"_kept.{c}").alias(c) for c in carried]))
+
+
+def land_first_deliveries(stream: DataFrame, out_path: str, checkpoint: str,
+                          transform=None) -> int:
+    """Write every event id once, from its first delivery, into per-batch folders.
+
+    ``transform`` (for example a payload parse) is applied to each batch's new rows. A
+    retried batch overwrites its own folder, so no row is ever written twice.
+    """
+    def on_batch(updates: DataFrame, batch_id: int) -> None:
+        rows = new_first_deliveries(updates)
+        if transform is not None:
+            rows = transform(rows)
+        rows.write.mode("overwrite").parquet(posixpath.join(out_path, f"batch_id={batch_id}"))
+
+    return _run(first_delivery(stream), checkpoint, "update", on_batch)
 
 
 def stream_silver_kills(stream: DataFrame, out_path: str, checkpoint: str) -> int:
-    """Append the kill facts of first deliveries to a Parquet table (file sink)."""
-    kills = parse_event(first_delivery(stream), S.PLAYER_KILL)
-    query = (kills.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", checkpoint)
-                  .trigger(availableNow=True).start(out_path))
-    return drain(query)
+    """Append the kill facts of first deliveries to the kills table."""
+    return land_first_deliveries(stream, out_path, checkpoint,
+                                 lambda rows: parse_event(rows, S.PLAYER_KILL))
 
 
 def stream_first_deliveries(stream: DataFrame, out_path: str, checkpoint: str) -> int:
     """Land first deliveries as a deduplicated event table that later streams can read."""
-    query = (first_delivery(stream).writeStream.format("parquet").outputMode("append")
-                                    .option("checkpointLocation", checkpoint)
-                                    .trigger(availableNow=True).start(out_path))
-    return drain(query)
+    return land_first_deliveries(stream, out_path, checkpoint)
 
 
 def dedup_within_watermark(stream: DataFrame, out_path: str, checkpoint: str,
