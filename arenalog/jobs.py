@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from arenalog import schemas as S
 from arenalog.operators import faults, sampling
-from arenalog.plans import analytics, checks, gold, profiles, refresh, silver, telemetry
+from arenalog.plans import (analytics, checks, gold, models, profiles, refresh, silver,
+                            telemetry)
 from arenalog.session import ensure_utc, new_run_dir
 from arenalog.sources import files, records
 from arenalog.sources.tables import Lake, SourceTables, table_path
@@ -444,3 +445,22 @@ def run_stream_live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFra
     live.live_leaderboard(_first_deliveries(spark, tables_dir, run), board,
                           posixpath.join(run, "_checkpoint"))
     return live.leaderboard_result(spark, board)
+
+
+# Graph analytics and models -----------------------------------------------------------
+
+def run_kill_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.kill_graph_rank(silver.silver_kills(_events(spark, tables_dir)))
+
+
+def run_coplay_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.coplay_components(*_facts(spark, tables_dir))
+
+
+def run_tier_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    features = models.player_features(*_facts(spark, tables_dir))
+    return models.tier_classifier(features, _history(spark, tables_dir))
+
+
+def run_cheater_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.cheater_suspects(*_facts(spark, tables_dir))

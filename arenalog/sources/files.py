@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from arenalog import schemas as S
 
@@ -51,9 +51,8 @@ def read_telemetry_files(spark: SparkSession, folder: str) -> DataFrame:
     The codec follows the file suffix. Each file is read whole by one task (a dump belongs
     to one match) and its array is split with ``from_json`` into raw element texts.
     """
-    raw = (spark.read.option("wholetext", True)
-                .option("pathGlobFilter", "*.{json,json.gz}")
-                .text(folder)
+    raw = (spark.read.option("pathGlobFilter", "*.{json,json.gz}")
+                .text(folder, wholetext=True)
                 .select(F.col("_metadata.file_name").alias("file"), "value"))
     elements = F.from_json("value", "array<string>")
     match_id = F.regexp_replace("file", r"\.json(\.gz)?$", "")
@@ -86,9 +85,6 @@ def export_daily_json(envelopes: DataFrame, folder: str) -> None:
 
 def read_daily_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read back an export written by :func:`export_daily_json`, day kept as text."""
-    schema = StructType(list(S.ENVELOPE.fields) +
-                        [StructType.fromJson({"type": "struct", "fields": [
-                            {"name": "day", "type": "string", "nullable": True,
-                             "metadata": {}}]}).fields[0]])
+    schema = StructType(list(S.ENVELOPE.fields) + [StructField("day", StringType(), True)])
     df = spark.read.schema(schema).json(folder)
     return df.select("day", *S.ENVELOPE_COLUMNS)

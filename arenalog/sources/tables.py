@@ -82,3 +82,52 @@ def write_counted(df: DataFrame, path: str, mode: str, partition_by=()) -> int:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(obs.get["rows"])
+
+
+class BucketedStore:
+    """A Parquet table split into hash buckets of a key, so a merge rewrites only the
+    buckets that a batch touches instead of the whole table.
+
+    Writes go to a staging folder first and are then swapped into the store with dynamic
+    partition overwrite, so a failed merge leaves the stored buckets as they were and a
+    retry simply runs again.
+    """
+
+    BUCKET = "key_bucket"
+
+    def __init__(self, spark: SparkSession, path: str, keys, buckets: int = 64):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def bucket_of(self, df: DataFrame):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+
+    def write(self, df: DataFrame) -> int:
+        """Replace the whole table."""
+        return write_counted(df.withColumn(self.BUCKET, self.bucket_of(df)), self.path,
+                             "overwrite", [self.BUCKET])
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def read_rows(self) -> DataFrame:
+        return self.read().drop(self.BUCKET)
+
+    def touched(self, batch: DataFrame) -> DataFrame:
+        """Stored rows living in the buckets that ``batch`` falls into (bucket-pruned)."""
+        ids = [r[0] for r in batch.select(self.bucket_of(batch).alias("b")).distinct().collect()]
+        return self.read().filter(F.col(self.BUCKET).isin(ids)).drop(self.BUCKET)
+
+    def replace_buckets(self, rows: DataFrame, staging: str) -> int:
+        """Overwrite exactly the buckets present in ``rows`` with ``rows``."""
+        write_counted(rows.withColumn(self.BUCKET, self.bucket_of(rows)), staging,
+                      "overwrite", [self.BUCKET])
+        staged = self.spark.read.parquet(staging)
+        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            return write_counted(staged, self.path, "overwrite", [self.BUCKET])
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
