@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 
 def order_struct(df: DataFrame, order: Sequence[str | Column], keys: Sequence[str] = ()) -> Column:
-    """Struct used as a sort key: ``order`` first, then every other column as tie-break."""
+    """Struct used as a sort key: ``order`` first, then a 64-bit hash of every other
+    column as the tie-break, so rows that tie on ``order`` still get a fixed winner while
+    wide columns (payload text) are not carried through the shuffle a second time."""
     named = [c for c in order if isinstance(c, str)]
     rest = [F.col(c) for c in df.columns if c not in named and c not in keys]
-    parts = [F.col(c) if isinstance(c, str) else c for c in order] + rest
+    parts = [F.col(c) if isinstance(c, str) else c for c in order]
+    if rest:
+        parts.append(F.xxhash64(*rest))
     return F.struct(*[p.alias(f"o{i}") for i, p in enumerate(parts)])
 
 

@@ -35,7 +35,9 @@ def scd2(snapshots: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[s
     valid_to, current.
     """
     carried = list(dict.fromkeys([*tracked, *tie_break]))
-    one_per_date = keep_first(snapshots.select(*keys, at, *carried),
+    # One shuffle by entity: the per-date reduction and both windows then run in place.
+    by_entity = snapshots.select(*keys, at, *carried).repartition(*keys)
+    one_per_date = keep_first(by_entity,
                               [*keys, at], nulls_last(*tie_break))
     w = Window.partitionBy(*keys).orderBy(at)
     same_as_prev = None
