@@ -16,41 +16,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def order_struct(df: DataFrame, order: Sequence[str | Column], keys: Sequence[str] = ()) -> Column:
-    """Struct used as a sort key: ``order`` first, then a 64-bit hash of every other
-    column as the tie-break, so rows that tie on ``order`` still get a fixed winner while
-    wide columns (payload text) are not carried through the shuffle a second time."""
+def order_struct(df: DataFrame, order: Sequence[str | Column], keys: Sequence[str] = (),
+                 hashed: Sequence[str] = ()) -> Column:
+    """Struct used as a sort key: ``order`` first, then every other column as tie-break
+    (nulls first). Columns in ``hashed`` (wide text such as a payload) break ties through
+    a 64-bit hash, so they are not carried through the shuffle a second time."""
     named = [c for c in order if isinstance(c, str)]
-    rest = [F.col(c) for c in df.columns if c not in named and c not in keys]
+    rest = [c for c in df.columns if c not in named and c not in keys]
     parts = [F.col(c) if isinstance(c, str) else c for c in order]
-    if rest:
-        parts.append(F.xxhash64(*rest))
+    parts += [F.col(c) for c in rest if c not in hashed]
+    wide = [F.col(c) for c in rest if c in hashed]
+    if wide:
+        parts.append(F.xxhash64(*wide))
     return F.struct(*[p.alias(f"o{i}") for i, p in enumerate(parts)])
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+               hashed: Sequence[str] = ()) -> DataFrame:
     """One row per ``keys`` (null keys form one group): the smallest by ``order``.
 
     All columns come back unchanged and in their original order.
     """
     cols = df.columns
     carried = [c for c in cols if c not in keys]
-    kept = (df.groupBy(*keys)
-              .agg(F.min_by(F.struct(*carried), order_struct(df, order, keys)).alias("_kept")))
+    order_key = order_struct(df, order, keys, hashed)
+    kept = df.groupBy(*keys).agg(F.min_by(F.struct(*carried), order_key).alias("_kept"))
     return kept.select(*keys, *[F.col(f"_kept.{c}").alias(c) for c in carried]).select(*cols)
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+              hashed: Sequence[str] = ()) -> DataFrame:
     """One row per ``keys``: the largest by ``order``."""
     cols = df.columns
     carried = [c for c in cols if c not in keys]
-    kept = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*carried), order_struct(df, order, keys)).alias("_kept")))
+    order_key = order_struct(df, order, keys, hashed)
+    kept = df.groupBy(*keys).agg(F.max_by(F.struct(*carried), order_key).alias("_kept"))
     return kept.select(*keys, *[F.col(f"_kept.{c}").alias(c) for c in carried]).select(*cols)
 
 
 def upsert_first(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
-                 order: Sequence[str | Column]) -> DataFrame:
+                 order: Sequence[str | Column], hashed: Sequence[str] = ()) -> DataFrame:
     """Merge ``batch`` into ``stored``, a table already reduced by ``keep_first``.
 
     Keys absent from the batch keep their stored row untouched; for keys in the batch the
@@ -63,5 +68,5 @@ def upsert_first(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
     cond = [stored[k].eqNullSafe(batch_keys[k]) for k in keys]
     untouched = stored.join(batch_keys, cond, "left_anti")
     touched = stored.join(batch_keys, cond, "left_semi")
-    merged = keep_first(touched.unionByName(batch), keys, order)
+    merged = keep_first(touched.unionByName(batch), keys, order, hashed)
     return untouched.unionByName(merged)

@@ -39,7 +39,7 @@ def merge_new_events(store: BucketedStore, batch: DataFrame, work_dir: str) -> i
     """
     batch = batch.select(*S.BRONZE_COLUMNS)
     stored = store.touched(batch).select(*S.BRONZE_COLUMNS)
-    merged = upsert_first(stored, batch, ["event_id"], list(DELIVERY_ORDER))
+    merged = upsert_first(stored, batch, ["event_id"], list(DELIVERY_ORDER), ["payload"])
     return store.replace_buckets(merged, posixpath.join(work_dir, "staging_events"))
 
 
