@@ -2,7 +2,7 @@
 
 Each statement runs on DuckDB or any engine with its JSON functions, over the source
 tables registered as views under their own names (``match_envelopes``,
-``profile_snapshots`` and so on). They spell out the table contracts row by row, so the
+``profile_snapshots`` and so on). They spell out what each table holds row by row, so the
 test suite can compare every Spark job with an independent formulation.
 """
 

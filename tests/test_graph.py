@@ -8,7 +8,7 @@ from arenalog.plans import silver
 from arenalog.sources.tables import SourceTables
 
 
-def _pagerank_reference(edges, d=0.85, tol=1e-12):
+def _pagerank_plain(edges, d=0.85, tol=1e-12):
     nodes = sorted({u for u, _ in edges} | {v for _, v in edges})
     n = len(nodes)
     w = defaultdict(float)
@@ -33,7 +33,7 @@ def test_pagerank_small_graph(spark):
     edges = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), ("a", "c"), ("d", "a"), ("b", "e")]
     df = spark.createDataFrame([(u, v, 1.0) for u, v in edges], "src string, dst string, w double")
     got = {r["node"]: r["rank"] for r in pagerank(df).collect()}
-    want = _pagerank_reference(edges)
+    want = _pagerank_plain(edges)
     assert set(got) == set(want)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for k in want:
@@ -44,14 +44,14 @@ def test_kill_graph_rank_on_tables(spark, sf0001):
     kills = silver.silver_kills(silver.deduplicated_events(SourceTables(spark, sf0001).envelopes()))
     edges = [(r["victim_account_id"], r["attacker_account_id"]) for r in kills.collect()
              if r["victim_account_id"] is not None and r["attacker_account_id"] is not None]
-    want = _pagerank_reference(edges)
+    want = _pagerank_plain(edges)
     got = {r["account_id"]: r["rank"] for r in jobs.run_kill_graph_rank(spark, sf0001).collect()}
     assert set(got) == set(want)
     for k in want:
         assert abs(got[k] - want[k]) < 1e-8
 
 
-def _components_reference(pairs):
+def _components_plain(pairs):
     parent = {}
 
     def find(x):
@@ -83,7 +83,7 @@ def test_components_small(spark):
              ("u5", "g5"), ("u4", "g5"), ("u2", "g5")]
     df = spark.createDataFrame(pairs, "item string, grp string")
     got = {r["item"]: r["component"] for r in connected_components(df, "item", "grp").collect()}
-    assert got == _components_reference(pairs)
+    assert got == _components_plain(pairs)
 
 
 def test_coplay_components_on_tables(spark, sf0001):
