@@ -386,6 +386,7 @@ def run_full_refresh(spark: SparkSession, tables_dir: str, run_date=None,
 
 
 def _envelope_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return ingest.file_stream(spark, table_path(tables_dir, "match_envelopes"), S.BRONZE)
 
 
