@@ -10,6 +10,7 @@ The ledger row is appended last, so a ledger row always means a finished run.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,30 +34,56 @@ def default_run_ts(bronze: DataFrame) -> dt.datetime:
     return row["m"] if row and row["m"] is not None else dt.datetime(1970, 1, 1)
 
 
+def write_tables(lake: Lake, layer: str, tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Overwrite several independent tables at once and return their row counts.
+
+    Each write is its own Spark job submitted from its own thread, so the scheduler runs
+    their stages side by side instead of leaving the cluster idle between small jobs. The
+    first failure is raised once all writes have finished.
+    """
+    if len(tables) == 1:
+        ((name, df),) = tables.items()
+        return {name: lake.overwrite(df, layer, name)}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(lake.overwrite, df, layer, name)
+                   for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def silver_refresh(spark: SparkSession, lake: Lake, bronze: DataFrame,
                    snapshots: DataFrame, run_ts=None) -> tuple[DataFrame, dict[str, int]]:
-    """Rebuild every Silver table from all of Bronze; append and return the ledger row."""
-    if run_ts is None:
-        run_ts = default_run_ts(bronze)
+    """Rebuild every Silver table from all of Bronze; append and return the ledger row.
+
+    ``run_ts`` defaults to the newest broker time in Bronze, observed during the dedup
+    write, so an unchanged input reproduces the ledger row exactly.
+
+    Bronze is deduplicated once into the ``events`` table (alongside the profile history,
+    which does not depend on it); the four fact tables are then split from that table.
+    """
     landed = Observation()
     observed_bronze = bronze.select(*S.BRONZE_COLUMNS).observe(
-        landed, F.count(F.lit(1)).alias("rows"))
-    written: dict[str, int] = {}
-    total_events = lake.overwrite(silver.deduplicated_events(observed_bronze), SILVER, "events")
+        landed, F.count(F.lit(1)).alias("rows"), F.max("kafka_timestamp").alias("newest"))
+    first = write_tables(lake, SILVER, {
+        "events": silver.deduplicated_events(observed_bronze),
+        "player_profile_scd": silver.player_profile_scd(snapshots),
+    })
+    total_events = first.pop("events")
     landed_rows = int(landed.get["rows"])
+    if run_ts is None:
+        run_ts = landed.get["newest"] or dt.datetime(1970, 1, 1)
     events = lake.read(SILVER, "events")
 
-    written["kills"] = lake.overwrite(silver.silver_kills(events), SILVER, "kills")
-    written["damages"] = lake.overwrite(silver.silver_damages(events), SILVER, "damages")
-    written["pickups"] = lake.overwrite(silver.silver_pickups(events), SILVER, "pickups")
-
     lost = Observation()
     matches = silver.silver_matches(events).observe(
         lost, F.count_if(~F.col("is_complete")).alias("incomplete"))
-    written["matches"] = lake.overwrite(matches, SILVER, "matches")
+    written = write_tables(lake, SILVER, {
+        "kills": silver.silver_kills(events),
+        "damages": silver.silver_damages(events),
+        "pickups": silver.silver_pickups(events),
+        "matches": matches,
+    })
+    written.update(first)
     incomplete = int(lost.get["incomplete"] or 0)
-    written["player_profile_scd"] = lake.overwrite(
-        silver.player_profile_scd(snapshots), SILVER, "player_profile_scd")
 
     row = silver.quality_row(landed_rows, total_events, written["matches"], incomplete, run_ts)
     ledger_row = spark.createDataFrame([row], S.QUALITY_ROW)
@@ -70,12 +97,11 @@ def gold_refresh(lake: Lake) -> tuple[DataFrame, dict[str, int]]:
     history = lake.read(SILVER, "player_profile_scd")
     matches = lake.read(SILVER, "matches")
     pickups = lake.read(SILVER, "pickups")
-    written = {
-        "player_stats": lake.overwrite(gold.player_stats(kills, history), GOLD, "player_stats"),
-        "match_summary": lake.overwrite(gold.match_summary(matches, kills), GOLD, "match_summary"),
-        "item_category_stats": lake.overwrite(gold.item_category_stats(pickups), GOLD,
-                                              "item_category_stats"),
-    }
+    written = write_tables(lake, GOLD, {
+        "player_stats": gold.player_stats(kills, history),
+        "match_summary": gold.match_summary(matches, kills),
+        "item_category_stats": gold.item_category_stats(pickups),
+    })
     report = lake.spark.createDataFrame(
         [(name, written[name]) for name in GOLD_TABLES], "table_name string, row_count bigint")
     return report, written
