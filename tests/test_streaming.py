@@ -40,3 +40,83 @@ def test_bronze_ingest_decodes_every_record(spark, sf001):
     records = SourceTables(spark, sf001).broker_records()
     assert landed.count() == records.count()
     assert landed.filter(F.col("kafka_offset").isNull()).count() == 0
+
+
+def _feed(spark, sf_dir, parts=3):
+    """Split the landed envelopes by landing date into ``parts`` files of a watched folder;
+    return the folder and a function that adds the next file."""
+    from arenalog.sources.tables import SourceTables
+    env = SourceTables(spark, sf_dir).envelopes()
+    dates = sorted(r[0] for r in env.select("ingestion_date").distinct().collect())
+    bounds = [dates[len(dates) * i // parts] for i in range(1, parts)]
+    run = _run_dir(spark)
+    watched = posixpath.join(run, "watched")
+    pieces = []
+    lo = None
+    for hi in bounds + [None]:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("ingestion_date") >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("ingestion_date") < F.lit(hi))
+        pieces.append(env.filter(cond))
+        lo = hi
+    state = {"next": 0}
+
+    def add():
+        pieces[state["next"]].coalesce(1).write.mode("append").parquet(watched)
+        state["next"] += 1
+    return run, watched, add, env
+
+
+def test_stream_silver_kills_exactly_once_across_restarts(spark, sf001):
+    from arenalog.plans import silver
+    from arenalog.streaming import live
+    run, watched, add, env = _feed(spark, sf001)
+    out, ckpt = posixpath.join(run, "kills"), posixpath.join(run, "ckpt")
+    for _ in range(3):
+        add()
+        live.stream_silver_kills(ingest.file_stream(spark, watched, S.BRONZE), out, ckpt)
+    assert live.stream_silver_kills(ingest.file_stream(spark, watched, S.BRONZE), out, ckpt) == 0
+    got = spark.read.parquet(out).drop("batch_id")
+    assert got.count() == got.select("event_id").distinct().count()
+    want = silver.silver_kills(silver.deduplicated_events(env))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_live_counts_and_sessions_match_batch(spark, sf001):
+    from arenalog.streaming import live
+    from tests.compare import assert_same, duck
+    from arenalog.plans import sql
+    run, watched, add, _ = _feed(spark, sf001)
+    log = live.Changelog(posixpath.join(run, "counts"), ["match_id", "minute"])
+    for _ in range(3):
+        add()
+        live.kills_per_minute(ingest.file_stream(spark, watched, S.BRONZE), log,
+                              posixpath.join(run, "ckpt_counts"))
+        live.stream_first_deliveries(ingest.file_stream(spark, watched, S.BRONZE),
+                                     posixpath.join(run, "events"),
+                                     posixpath.join(run, "ckpt_events"))
+        events = ingest.file_stream(spark, posixpath.join(run, "events"), S.BRONZE)
+        live.player_sessions(events.select(*S.BRONZE_COLUMNS), posixpath.join(run, "sessions"),
+                             posixpath.join(run, "ckpt_sessions"))
+    con = duck(sf001)
+    assert_same(log.latest(spark, live.KILLS_PER_MINUTE), con, sql.STREAM_KILLS_PER_MINUTE_SQL)
+    assert_same(spark.read.parquet(posixpath.join(run, "sessions")), con,
+                sql.STREAM_PLAYER_SESSIONS_SQL)
+
+
+def test_match_status_alerts_once(spark, sf001):
+    from arenalog.streaming import live
+    run, watched, add, _ = _feed(spark, sf001)
+    log = live.Changelog(posixpath.join(run, "state"), ["match_id"])
+    alerts = live.Changelog(posixpath.join(run, "alerts"), ["match_id"])
+    for _ in range(3):
+        add()
+        live.match_status(ingest.file_stream(spark, watched, S.BRONZE), log, alerts,
+                          posixpath.join(run, "ckpt"))
+    raised = alerts.all(spark)
+    assert raised.count() == raised.select("match_id").distinct().count()
+    final = live.match_status_result(spark, log)
+    lost_now = {r[0] for r in final.filter("status = 'lost'").select("match_id").collect()}
+    assert lost_now <= {r[0] for r in raised.select("match_id").collect()}
