@@ -149,6 +149,10 @@ def run_player_match_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.player_match_stats(*_facts(spark, tables_dir))
 
 
+def run_player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.player_sessions(_events(spark, tables_dir))
+
+
 def run_weapon_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.weapon_stats(silver.silver_kills(_events(spark, tables_dir)))
 

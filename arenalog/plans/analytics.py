@@ -339,3 +339,19 @@ def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
                          F.count(F.lit(1)).alias("versions"),
                          F.min_by("payload", "_o").alias("kept_payload"))
                     .filter(F.col("versions") > 1))
+
+
+def player_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Play sessions per player from deduplicated events: kills and damage by their
+    attacker and pickups by their player, split where activity pauses for more than
+    ``gap_seconds``. The batch twin of the live session view, for backfills."""
+    from arenalog.operators.sessions import sessionize
+    from arenalog.plans.silver import parse_event
+
+    def actor(event_type: str, field: str) -> DataFrame:
+        return parse_event(events, event_type).select(
+            F.col(field).alias("account_id"), iso_instant("event_time").alias("t"))
+    acts = (actor(S.PLAYER_KILL, "attacker_account_id")
+            .unionByName(actor(S.PLAYER_DAMAGE, "attacker_account_id"))
+            .unionByName(actor(S.ITEM_PICKUP, "account_id")))
+    return sessionize(acts, "account_id", "t", gap_seconds)

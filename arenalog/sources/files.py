@@ -16,18 +16,20 @@ from arenalog import schemas as S
 _JSON_NULLS = {"ignoreNullFields": "false"}
 
 
-def read_json_arrays(spark: SparkSession, folder: str, schema: StructType,
+def read_json_arrays(spark: SparkSession, folder: str, schema: StructType | None,
                      glob: str = "*.json") -> DataFrame:
     """One row per element of the JSON array files in ``folder`` matching ``glob``.
 
     Absent or null fields are null; other files in the folder are ignored; an empty folder
-    gives an empty table.
+    gives an empty table. Without a schema the fields are inferred, every value read as
+    text (dates stay ISO text), which costs an extra pass over the files.
     """
-    return (spark.read.schema(schema)
-                 .option("multiLine", True)
-                 .option("pathGlobFilter", glob)
-                 .option("mode", "PERMISSIVE")
-                 .json(folder))
+    reader = spark.read.option("multiLine", True).option("pathGlobFilter", glob)
+    if schema is None:
+        reader = reader.option("primitivesAsString", True)
+    else:
+        reader = reader.schema(schema)
+    return reader.option("mode", "PERMISSIVE").json(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -39,8 +41,12 @@ def read_envelope_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_json_arrays(spark, folder, S.ENVELOPE)
 
 
-def read_profile_file(spark: SparkSession, path: str) -> DataFrame:
-    """Profile snapshots stored as one JSON array; dates stay text."""
+def read_profile_file(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Profile snapshots stored as one JSON array; dates stay text. With ``infer`` the
+    columns are discovered from the file instead of the declared snapshot schema."""
+    if infer:
+        return read_json_arrays(spark, path, None, glob="*").select(
+            *S.PROFILE_SNAPSHOT.fieldNames())
     return read_json_arrays(spark, path, S.PROFILE_SNAPSHOT, glob="*")
 
 

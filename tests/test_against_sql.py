@@ -56,6 +56,7 @@ CHECKED = {
     "stream_kills_per_minute": sql.STREAM_KILLS_PER_MINUTE_SQL,
     "stream_match_status": sql.STREAM_MATCH_STATUS_SQL,
     "stream_player_sessions": sql.STREAM_PLAYER_SESSIONS_SQL,
+    "player_sessions": sql.STREAM_PLAYER_SESSIONS_SQL,
     "stream_live_leaderboard": sql.STREAM_LIVE_LEADERBOARD_SQL,
     "stream_silver_kills": sql.SILVER_KILLS_SQL,
 }

@@ -48,3 +48,21 @@ def test_bronze_decode_matches_python(spark, sf001):
                 v = obj.get(c)
                 assert row[c] == (v if v is None or isinstance(v, str) else json.dumps(v))
         assert row["kafka_timestamp"] == r["timestamp"]
+
+
+def test_json_array_files(spark, tmp_path):
+    from arenalog.sources import files
+    # made-up snapshot rows, one with a null tier and outer spaces in the nickname
+    rows = [{"account_id": "a1", "nickname": " Kax ", "season": "S1", "tier": None,
+             "snapshot_date": "2026-01-15T00:00:00"},
+            {"account_id": "a2", "nickname": "Ré", "season": "S2", "tier": "Gold",
+             "snapshot_date": "2026-04-15T00:00:00"}]
+    (tmp_path / "snaps.json").write_text(json.dumps(rows, indent=2), encoding="utf-8")
+    (tmp_path / "notes.txt").write_text("ignored", encoding="utf-8")
+    for infer in (False, True):
+        got = [r.asDict() for r in files.read_profile_file(spark, str(tmp_path), infer)
+               .filter("account_id is not null").orderBy("account_id").collect()]
+        assert got == rows
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    assert files.read_envelope_files(spark, str(empty)).count() == 0
