@@ -438,10 +438,10 @@ def _first_deliveries(spark: SparkSession, tables_dir: str, run: str) -> DataFra
 
 def run_stream_player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_player_sessions")
-    out = posixpath.join(run, "sessions")
-    live.player_sessions(_first_deliveries(spark, tables_dir, run), out,
-                         posixpath.join(run, "_checkpoint"))
-    return spark.read.parquet(out)
+    log = live.Changelog(posixpath.join(run, "minutes"), ["account_id", "minute"])
+    live.activity_minutes(_first_deliveries(spark, tables_dir, run), log,
+                          posixpath.join(run, "_checkpoint"))
+    return live.sessions_from_minutes(spark, log)
 
 
 def run_stream_live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,19 +22,34 @@ def _islands(df: DataFrame, keys: list[str], start: str, end: str, gap_us: int)
               .withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
 
 
-def sessionize(df: DataFrame, key: str, time: str, gap_seconds: int = 1800,
-               bucket_seconds: int = 3600) -> DataFrame:
-    """Sessions per ``key`` from activity instants ``time``: (key, session_start,
-    session_end, activities). Rows with a null key or time are ignored."""
+def sessionize_spans(df: DataFrame, key: str, start: str, end: str, count: str,
+                     gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+    """Sessions per ``key`` from activity spans (``start``..``end`` holding ``count``
+    activities whose inner gaps are already at most the gap). Returns (key,
+    session_start, session_end, activities)."""
     gap_us = gap_seconds * 1_000_000
-    acts = (df.select(F.col(key).alias("k"), F.col(time).alias("t"))
-              .filter(F.col("k").isNotNull() & F.col("t").isNotNull())
-              .withColumn("b", F.floor(F.unix_micros("t") / F.lit(bucket_seconds * 1_000_000))))
-    local = (_islands(acts.withColumn("t2", F.col("t")), ["k", "b"], "t", "t2", gap_us)
+    spans = (df.select(F.col(key).alias("k"), F.col(start).alias("s0"), F.col(end).alias("e0"),
+                       F.col(count).alias("n0"))
+               .filter(F.col("k").isNotNull() & F.col("s0").isNotNull())
+               .withColumn("b", F.floor(F.unix_micros("s0") /
+                                        F.lit(bucket_seconds * 1_000_000))))
+    local = (_islands(spans, ["k", "b"], "s0", "e0", gap_us)
              .groupBy("k", "b", "_sid")
-             .agg(F.min("t").alias("s"), F.max("t").alias("e"), F.count(F.lit(1)).alias("n")))
+             .agg(F.min("s0").alias("s"), F.max("e0").alias("e"), F.sum("n0").alias("n")))
     merged = (_islands(local, ["k"], "s", "e", gap_us)
               .groupBy("k", "_sid")
               .agg(F.min("s").alias("session_start"), F.max("e").alias("session_end"),
                    F.sum("n").cast("long").alias("activities")))
     return merged.select(F.col("k").alias(key), "session_start", "session_end", "activities")
+
+
+def sessionize(df: DataFrame, key: str, time: str, gap_seconds: int = 1800,
+               bucket_seconds: int = 3600) -> DataFrame:
+    """Sessions per ``key`` from activity instants ``time``: (key, session_start,
+    session_end, activities). Rows with a null key or time are ignored."""
+    acts = (df.select(F.col(key).alias("k"), F.col(time).alias("t"))
+              .filter(F.col("k").isNotNull() & F.col("t").isNotNull()))
+    return sessionize_spans(acts.select("k", F.col("t").alias("s"), F.col("t").alias("e"),
+                                        F.lit(1).alias("n")),
+                            "k", "s", "e", "n", gap_seconds, bucket_seconds
+                            ).withColumnRenamed("k", key)

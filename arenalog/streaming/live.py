@@ -41,6 +41,18 @@ class Changelog:
     def all(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
+    def previous(self, spark: SparkSession, batch_id: int, schema) -> DataFrame:
+        """The rows written by the newest batch before ``batch_id`` (a per-batch snapshot),
+        empty before the first one. Only that batch's folder is read."""
+        try:
+            older = spark.read.parquet(self.path).filter(F.col("batch_id") < batch_id)
+            last = older.agg(F.max("batch_id")).first()[0]
+        except Exception:
+            last = None
+        if last is None:
+            return spark.createDataFrame([], schema)
+        return older.filter(F.col("batch_id") == last).drop("batch_id")
+
 
 def _run(df: DataFrame, checkpoint: str, mode: str, batch_fn) -> int:
     query = (df.writeStream.outputMode(mode)
@@ -171,26 +183,57 @@ def status_of(bounds: DataFrame, now, timeout_seconds: int) -> DataFrame:
     return bounds.select("match_id", status.alias("status"), "start_time", "end_time")
 
 
+_PENDING = "match_id string, start_time timestamp, alerted boolean"
+
+
 def match_status(stream: DataFrame, log: Changelog, alerts: Changelog, checkpoint: str,
-                 timeout_seconds: int = 7200) -> int:
-    """Track start and end per match; after every batch, raise a 'lost' alert for each
-    match that passed its timeout without an end since the previous batch."""
+                 timeout_seconds: int = 7200, retention_seconds: int = 7 * 86400) -> int:
+    """Track start and end per match; after every batch, raise one 'lost' alert for each
+    match whose timeout passed without an end.
+
+    The per-match bounds are a streaming aggregate in update mode, appended to ``log``.
+    The alert check never rescans that history: a small table of pending matches (started,
+    not ended) is carried from batch to batch, together with the stream's latest instant.
+    Alerted matches stay pending for ``retention_seconds`` so a late copy of their start
+    does not raise a second alert; an end removes a match from the pending table.
+    """
     spark = stream.sparkSession
+    root = posixpath.dirname(alerts.path.rstrip("/"))
+    pending = Changelog(posixpath.join(root, "pending"), ["match_id"])
+    clock = Changelog(posixpath.join(root, "clock"), [])
+    limit = F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS")
+    keep = F.expr(f"INTERVAL {int(retention_seconds)} SECONDS")
 
     def on_batch(updated: DataFrame, batch_id: int) -> None:
         log.write(updated, batch_id)
-        history = log.all(spark)
-        now = history.agg(F.max("last_seen")).first()[0]
-        before = history.filter(F.col("batch_id") < batch_id).agg(F.max("last_seen")).first()[0]
-        state = log.latest(spark, _BOUNDS)
-        limit = F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS")
-        crossed = F.col("start_time") + limit <= F.lit(now)
-        if before is not None:
-            crossed = crossed & (F.col("start_time") + limit > F.lit(before))
-        newly_lost = (state.filter(F.col("start_time").isNotNull() & F.col("end_time").isNull())
-                           .filter(crossed)
-                           .select("match_id", F.lit("lost").alias("status"), "start_time"))
-        alerts.write(newly_lost, batch_id)
+        updated = updated.cache()
+        seen = [clock.previous(spark, batch_id, "now timestamp").agg(F.max("now")).first()[0],
+                updated.agg(F.max("last_seen")).first()[0]]
+        now = max((t for t in seen if t is not None), default=None)
+        clock.write(spark.createDataFrame([(now,)], "now timestamp"), batch_id)
+        before = pending.previous(spark, batch_id, _PENDING)
+        ended = updated.filter(F.col("end_time").isNotNull()).select("match_id")
+        opened = (updated.filter(F.col("start_time").isNotNull() & F.col("end_time").isNull())
+                         .select("match_id", "start_time")
+                         .join(before.select("match_id", "alerted"), "match_id", "left")
+                         .select("match_id", "start_time",
+                                 F.coalesce("alerted", F.lit(False)).alias("alerted")))
+        carried = before.join(updated.select("match_id"), "match_id", "left_anti")
+        candidates = carried.unionByName(opened).join(ended, "match_id", "left_anti").cache()
+        if now is None:
+            crossed = F.lit(False)
+        else:
+            crossed = F.col("start_time") + limit <= F.lit(now).cast("timestamp")
+        alerts.write(candidates.filter(~F.col("alerted") & crossed)
+                               .select("match_id", F.lit("lost").alias("status"), "start_time"),
+                     batch_id)
+        still = candidates.withColumn("alerted", F.col("alerted") | crossed)
+        if now is not None:
+            still = still.filter(~F.col("alerted") |
+                                 (F.col("start_time") + keep > F.lit(now).cast("timestamp")))
+        pending.write(still, batch_id)
+        candidates.unpersist()
+        updated.unpersist()
 
     return _run(match_bounds(stream), checkpoint, "update", on_batch)
 
@@ -218,21 +261,32 @@ def activities(events: DataFrame) -> DataFrame:
             .filter(F.col("account_id").isNotNull() & F.col("t").isNotNull()))
 
 
-def player_sessions(events: DataFrame, out_path: str, checkpoint: str,
-                    gap: str = "30 minutes") -> int:
-    """Play sessions per account (gaps over ``gap`` split them), from a stream of
-    deduplicated events. Session windows merge across batches in any arrival order; the
-    full result is rewritten after each batch."""
-    sessions = (activities(events)
-                .groupBy("account_id", F.session_window("t", gap).alias("w"))
-                .agg(F.min("t").alias("session_start"), F.max("t").alias("session_end"),
-                     F.count(F.lit(1)).alias("activities"))
-                .select("account_id", "session_start", "session_end", "activities"))
+ACTIVITY_MINUTES = ("account_id string, minute timestamp, first_t timestamp, "
+                    "last_t timestamp, activities bigint")
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out_path)
 
-    return _run(sessions, checkpoint, "complete", on_batch)
+def activity_minutes(events: DataFrame, log: Changelog, checkpoint: str) -> int:
+    """Per (player, minute): first and last action instant and the number of actions.
+
+    A plain aggregate in update mode, so each batch writes only the minutes it touched and
+    late rows simply update their minute. Sessions split on gaps of many minutes, never
+    inside a minute, so :func:`sessions_from_minutes` rebuilds them exactly from this
+    summary, in any arrival order.
+    """
+    per_minute = (activities(events)
+                  .groupBy("account_id", F.date_trunc("minute", "t").alias("minute"))
+                  .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"),
+                       F.count(F.lit(1)).alias("activities")))
+    return _run(per_minute, checkpoint, "update", log.write)
+
+
+def sessions_from_minutes(spark: SparkSession, log: Changelog,
+                          gap_seconds: int = 1800) -> DataFrame:
+    """Current play sessions from the per-minute activity summary."""
+    from arenalog.operators.sessions import sessionize_spans
+    minutes = log.latest(spark, ACTIVITY_MINUTES)
+    return sessionize_spans(minutes, "account_id", "first_t", "last_t", "activities",
+                            gap_seconds)
 
 
 LEADERBOARD = "rank int, account_id string, kills bigint"
@@ -251,12 +305,7 @@ def live_leaderboard(events: DataFrame, board: Changelog, checkpoint: str, k: in
               .agg(F.count(F.lit(1)).alias("kills")))
 
     def on_batch(updated: DataFrame, batch_id: int) -> None:
-        try:
-            prev = (board.all(spark).filter(F.col("batch_id") < batch_id))
-            last = prev.agg(F.max("batch_id")).first()[0]
-            prev = prev.filter(F.col("batch_id") == last).select("account_id", "kills")
-        except Exception:
-            prev = spark.createDataFrame([], "account_id string, kills bigint")
+        prev = board.previous(spark, batch_id, LEADERBOARD).select("account_id", "kills")
         merged = keep_last(prev.withColumn("_o", F.lit(0))
                                .unionByName(updated.withColumn("_o", F.lit(1))),
                            ["account_id"], ["_o"]).drop("_o")

@@ -90,6 +90,7 @@ def test_live_counts_and_sessions_match_batch(spark, sf001):
     from arenalog.plans import sql
     run, watched, add, _ = _feed(spark, sf001)
     log = live.Changelog(posixpath.join(run, "counts"), ["match_id", "minute"])
+    minutes = live.Changelog(posixpath.join(run, "minutes"), ["account_id", "minute"])
     for _ in range(3):
         add()
         live.kills_per_minute(ingest.file_stream(spark, watched, S.BRONZE), log,
@@ -98,12 +99,11 @@ def test_live_counts_and_sessions_match_batch(spark, sf001):
                                      posixpath.join(run, "events"),
                                      posixpath.join(run, "ckpt_events"))
         events = ingest.file_stream(spark, posixpath.join(run, "events"), S.BRONZE)
-        live.player_sessions(events.select(*S.BRONZE_COLUMNS), posixpath.join(run, "sessions"),
-                             posixpath.join(run, "ckpt_sessions"))
+        live.activity_minutes(events.select(*S.BRONZE_COLUMNS), minutes,
+                              posixpath.join(run, "ckpt_sessions"))
     con = duck(sf001)
     assert_same(log.latest(spark, live.KILLS_PER_MINUTE), con, sql.STREAM_KILLS_PER_MINUTE_SQL)
-    assert_same(spark.read.parquet(posixpath.join(run, "sessions")), con,
-                sql.STREAM_PLAYER_SESSIONS_SQL)
+    assert_same(live.sessions_from_minutes(spark, minutes), con, sql.STREAM_PLAYER_SESSIONS_SQL)
 
 
 def test_match_status_alerts_once(spark, sf001):
