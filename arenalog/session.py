@@ -24,13 +24,28 @@ DEFAULT_CONF = {
 }
 
 
+# Streaming state kept in RocksDB on local disk, checkpointed as changelogs: the setting
+# for the exactly-once dedup and the live aggregates once their state outgrows memory.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str = "arenalog", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs rely on."""
+                  conf: dict[str, str] | None = None,
+                  large_state: bool = False) -> SparkSession:
+    """Create or reuse a session with the settings the jobs rely on.
+
+    ``large_state`` keeps streaming state in RocksDB instead of executor memory; a
+    query keeps the provider it started with, so choose it before the first run.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(LARGE_STATE_CONF if large_state else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
