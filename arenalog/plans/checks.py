@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arenalog import schemas as S
 from arenalog.functions import is_json_object, text_second
+from arenalog.operators.ordered import with_halo
 
 # Ledger figures that alert limits may name.
 LEDGER_METRICS = ("duplicate_count", "incomplete_matches", "loss_ratio", "total_events",
@@ -40,18 +41,25 @@ def quality_breaches(ledger: DataFrame, limits: DataFrame) -> DataFrame:
                 .select("run_timestamp", "metric", "value", "max_value"))
 
 
-def ledger_loss_trend(ledger: DataFrame, runs: int = 5) -> DataFrame:
+LEDGER_ORDER = ["run_timestamp", "total_events", "total_matches", "incomplete_matches",
+                "duplicate_count"]
+
+
+def ledger_loss_trend(ledger: DataFrame, runs: int = 5, bucket_seconds: int = 3600) -> DataFrame:
     """Moving mean of the loss ratio over the last ``runs`` runs, and its change.
 
-    The ledger holds one row per quality run (hundreds, not events), so one ordered
-    window over it is cheap.
+    Runs are ordered by time (then by their figures). The windows run per hour of
+    ``run_timestamp``, each hour with the ``runs - 1`` runs before it copied in, so the
+    ledger is never gathered into a single task however long it grows.
     """
-    w = Window.orderBy("run_timestamp", "total_events", "total_matches",
-                       "incomplete_matches", "duplicate_count")
-    return ledger.select(
-        "run_timestamp", "loss_ratio",
-        F.avg("loss_ratio").over(w.rowsBetween(-(runs - 1), 0)).alias(f"avg_loss_{runs}"),
-        (F.col("loss_ratio") - F.lag("loss_ratio").over(w)).alias("delta"))
+    bucket = F.floor(F.unix_micros("run_timestamp") / F.lit(bucket_seconds * 1_000_000))
+    rows = with_halo(ledger.select(*LEDGER_ORDER, "loss_ratio"), LEDGER_ORDER, bucket, runs - 1)
+    w = Window.partitionBy("_b").orderBy(*LEDGER_ORDER)
+    return (rows.select(
+                "run_timestamp", "loss_ratio", "_own",
+                F.avg("loss_ratio").over(w.rowsBetween(-(runs - 1), 0)).alias(f"avg_loss_{runs}"),
+                (F.col("loss_ratio") - F.lag("loss_ratio").over(w)).alias("delta"))
+                .filter(F.col("_own")).drop("_own"))
 
 
 def snapshot_issues(snapshots: DataFrame) -> DataFrame:

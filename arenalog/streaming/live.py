@@ -309,9 +309,11 @@ def live_leaderboard(events: DataFrame, board: Changelog, checkpoint: str, k: in
         merged = keep_last(prev.withColumn("_o", F.lit(0))
                                .unionByName(updated.withColumn("_o", F.lit(1))),
                            ["account_id"], ["_o"]).drop("_o")
+        # An ordered limit takes the top k inside every task first, so only k rows per
+        # task reach the final ranking, however many players a batch touched.
+        best = merged.orderBy(F.col("kills").desc(), F.col("account_id")).limit(k)
         ranked = Window.orderBy(F.col("kills").desc(), F.col("account_id"))
-        top = (merged.withColumn("rank", F.row_number().over(ranked))
-                     .filter(F.col("rank") <= k))
+        top = best.withColumn("rank", F.row_number().over(ranked))
         board.write(top.select(F.col("rank").cast("int"), "account_id", "kills"), batch_id)
 
     return _run(counts, checkpoint, "update", on_batch)
