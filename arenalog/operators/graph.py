@@ -48,8 +48,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+    dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for i in range(1, max_rounds + 1):
-        dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         flow = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                     .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -58,7 +58,10 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
                             .alias("rank"), F.col("rank").alias("_old")))
         new = _cut(new, i, ranks if i > 1 else None)
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        # One pass gives both the change of this round and the next round's dangling mass.
+        change, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()
         ranks = new.drop("_old")
         if change < tol:
             break

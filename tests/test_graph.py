@@ -87,7 +87,18 @@ def test_components_small(spark):
 
 
 def test_coplay_components_on_tables(spark, sf0001):
+    events = silver.deduplicated_events(SourceTables(spark, sf0001).envelopes())
+    pairs = []
+    for df, cols in ((silver.silver_kills(events), ["attacker_account_id", "victim_account_id"]),
+                     (silver.silver_damages(events), ["attacker_account_id", "victim_account_id"]),
+                     (silver.silver_pickups(events), ["account_id"])):
+        for r in df.collect():
+            if r["match_id"] is None:
+                continue
+            pairs += [(r[c], r["match_id"]) for c in cols if r[c] is not None]
+    want = _components_plain(pairs)
     out = jobs.run_coplay_components(spark, sf0001).collect()
+    assert {r["account_id"]: r["component"] for r in out} == want
     sizes = defaultdict(int)
     for r in out:
         assert r["component"] <= r["account_id"]
