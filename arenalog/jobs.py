@@ -153,6 +153,16 @@ def run_player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.player_sessions(_events(spark, tables_dir))
 
 
+def run_weapon_pickup_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = _events(spark, tables_dir)
+    return analytics.weapon_pickup_conversion(silver.silver_kills(events),
+                                              silver.silver_pickups(events))
+
+
+def run_daily_match_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.daily_match_loss(silver.silver_matches(_events(spark, tables_dir)))
+
+
 def run_weapon_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.weapon_stats(silver.silver_kills(_events(spark, tables_dir)))
 

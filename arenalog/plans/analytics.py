@@ -330,7 +330,8 @@ def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
     from arenalog.operators.dedup import order_struct
     body = ["event_type", "match_id", "event_time", "payload"]
     rows = bronze.filter(F.col("event_id").isNotNull())
-    order = order_struct(rows.select(*S.BRONZE_COLUMNS), list(DELIVERY_ORDER), ["event_id"])
+    order = order_struct(rows.select(*S.BRONZE_COLUMNS), list(DELIVERY_ORDER), ["event_id"],
+                         hashed=["payload"])
     versions = (rows.select("event_id", *body, order.alias("_o"))
                     .groupBy("event_id", *body)
                     .agg(F.count(F.lit(1)).alias("_n"), F.min("_o").alias("_o")))
@@ -355,3 +356,35 @@ def player_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
             .unionByName(actor(S.PLAYER_DAMAGE, "attacker_account_id"))
             .unionByName(actor(S.ITEM_PICKUP, "account_id")))
     return sessionize(acts, "account_id", "t", gap_seconds)
+
+
+def weapon_pickup_conversion(kills: DataFrame, pickups: DataFrame) -> DataFrame:
+    """Per weapon item: how often it was picked up, by how many players, and how many kills
+    it made, with kills per pickup. Weapons are matched to pickups by exact item id; a
+    weapon with kills but no pickups, or pickups but no kills, still gets a row."""
+    tagged = (pickups.select(F.col("item_id").alias("weapon"), "account_id",
+                             (F.col("category") == "Weapon").alias("_is_weapon"),
+                             F.lit(True).alias("_pick"))
+              .unionByName(kills.select("weapon", F.lit(None).cast("string").alias("account_id"),
+                                        F.lit(False).alias("_is_weapon"),
+                                        F.lit(False).alias("_pick")))
+              .filter(F.col("weapon").isNotNull()))
+    per_weapon = tagged.groupBy("weapon").agg(
+        F.count_if(F.col("_pick")).alias("pickups"),
+        F.count_distinct(F.when(F.col("_pick"), F.col("account_id"))).alias("pickers"),
+        F.count_if(~F.col("_pick")).alias("kills"),
+        F.count_if(F.col("_is_weapon")).alias("_weapon_rows"))
+    return (per_weapon.filter((F.col("kills") > 0) | (F.col("_weapon_rows") > 0))
+                      .select("weapon", "pickups", "pickers", "kills",
+                              F.try_divide(F.col("kills").cast("double"), F.col("pickups"))
+                               .alias("kills_per_pickup")))
+
+
+def daily_match_loss(matches: DataFrame) -> DataFrame:
+    """Matches started per day (first 10 characters of the start time) and the share whose
+    end never arrived: the match-loss figure of the ledger, spread over start days."""
+    return (matches.select(text_date("match_start_time").alias("start_date"), "is_complete")
+                   .groupBy("start_date")
+                   .agg(F.count(F.lit(1)).alias("matches"),
+                        F.count_if(~F.col("is_complete")).alias("incomplete"))
+                   .withColumn("loss_ratio", F.col("incomplete") / F.col("matches")))

@@ -526,3 +526,21 @@ c AS (SELECT attacker_account_id AS account_id, count(*) AS kills FROM kills
       WHERE attacker_account_id IS NOT NULL GROUP BY 1),
 r AS (SELECT *, row_number() OVER (ORDER BY kills DESC, account_id) AS rank FROM c)
 SELECT CAST(rank AS INTEGER) AS rank, account_id, kills FROM r WHERE rank <= 10"""
+
+WEAPON_PICKUP_CONVERSION_SQL = f"""WITH {KILLS_CTE.strip()},
+p AS (SELECT item_id AS weapon, count(*) AS pickups, count(DISTINCT account_id) AS pickers,
+             count(*) FILTER (WHERE category = 'Weapon') AS weapon_rows
+      FROM pickups WHERE item_id IS NOT NULL GROUP BY 1),
+k AS (SELECT weapon, count(*) AS kills FROM kills WHERE weapon IS NOT NULL GROUP BY 1)
+SELECT coalesce(p.weapon, k.weapon) AS weapon, coalesce(p.pickups, 0) AS pickups,
+       coalesce(p.pickers, 0) AS pickers, coalesce(k.kills, 0) AS kills,
+       CASE WHEN coalesce(p.pickups, 0) = 0 THEN NULL
+            ELSE coalesce(k.kills, 0) / p.pickups END AS kills_per_pickup
+FROM p FULL JOIN k ON p.weapon = k.weapon
+WHERE k.kills IS NOT NULL OR p.weapon_rows > 0"""
+
+DAILY_MATCH_LOSS_SQL = f"""WITH {KILLS_CTE.strip()}
+SELECT {_date('match_start_time')} AS start_date, count(*) AS matches,
+       count(*) FILTER (WHERE NOT is_complete) AS incomplete,
+       count(*) FILTER (WHERE NOT is_complete) / count(*) AS loss_ratio
+FROM matches GROUP BY 1"""

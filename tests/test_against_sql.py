@@ -57,6 +57,8 @@ CHECKED = {
     "stream_match_status": sql.STREAM_MATCH_STATUS_SQL,
     "stream_player_sessions": sql.STREAM_PLAYER_SESSIONS_SQL,
     "player_sessions": sql.STREAM_PLAYER_SESSIONS_SQL,
+    "weapon_pickup_conversion": sql.WEAPON_PICKUP_CONVERSION_SQL,
+    "daily_match_loss": sql.DAILY_MATCH_LOSS_SQL,
     "stream_live_leaderboard": sql.STREAM_LIVE_LEADERBOARD_SQL,
     "stream_silver_kills": sql.SILVER_KILLS_SQL,
 }
