@@ -17,13 +17,10 @@ from pyspark.sql import functions as F
 
 from arenalog import schemas as S
 from arenalog.plans import gold, silver
-from arenalog.sources.tables import Lake, SourceTables, write_counted
+from arenalog.sources.tables import Lake, write_counted
 
 SILVER = "silver"
 GOLD = "gold"
-BRONZE = "bronze"
-
-SILVER_FACTS = ("kills", "damages", "pickups", "matches")
 GOLD_TABLES = ("player_stats", "match_summary", "item_category_stats")
 
 
@@ -111,7 +108,3 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at ``path`` with ``df`` and return the table as stored."""
     write_counted(df, path, "overwrite")
     return spark.read.parquet(path)
-
-
-def sources(spark: SparkSession, tables_dir: str) -> SourceTables:
-    return SourceTables(spark, tables_dir)

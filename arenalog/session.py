@@ -62,12 +62,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     It comes from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder). Jobs never fall back to a machine-local folder: on a cluster only a shared
-    file system survives the loss of an executor.
+    folder). Only a local-mode session without one gets a folder of its own; on a cluster
+    jobs never fall back to a machine-local folder, because only a shared file system
+    survives the loss of an executor.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a folder of its own is shared enough.
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="arenalog-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir or call "

@@ -79,13 +79,14 @@ def match_start_day(envelopes: DataFrame) -> DataFrame:
 
 def export_daily_json(envelopes: DataFrame, folder: str) -> None:
     """Write the envelopes as JSON Lines under ``day=YYYY-MM-DD`` (day of match start),
-    rows without a started match under ``day=unknown``; nulls are written as JSON null."""
+    rows without a started match under ``day=unknown``; nulls are written as JSON null.
+    ``folder`` must not exist yet: an export never replaces files it did not write."""
     days = match_start_day(envelopes)
     out = (envelopes.select(*S.ENVELOPE_COLUMNS)
                     .join(days, "match_id", "left")
                     .select(F.coalesce(F.col("day"), F.lit("unknown")).alias("day"),
                             *S.ENVELOPE_COLUMNS))
-    (out.write.mode("overwrite").options(**_JSON_NULLS)
+    (out.write.mode("errorifexists").options(**_JSON_NULLS)
         .partitionBy("day").json(folder))
 
 
