@@ -122,12 +122,22 @@ class BucketedStore:
 
     def replace_buckets(self, rows: DataFrame, staging: str) -> int:
         """Overwrite exactly the buckets present in ``rows`` with ``rows``."""
-        write_counted(rows.withColumn(self.BUCKET, self.bucket_of(rows)), staging,
-                      "overwrite", [self.BUCKET])
-        staged = self.spark.read.parquet(staging)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            return write_counted(staged, self.path, "overwrite", [self.BUCKET])
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        return overwrite_partitions(rows.withColumn(self.BUCKET, self.bucket_of(rows)),
+                                    self.path, [self.BUCKET], staging)
+
+
+def overwrite_partitions(rows: DataFrame, path: str, partition_by, staging: str) -> int:
+    """Replace exactly the partitions of ``path`` that ``rows`` holds; others stay.
+
+    ``rows`` is written to ``staging`` first (it may be computed from the very partitions it
+    replaces), then swapped in with dynamic partition overwrite.
+    """
+    spark = rows.sparkSession
+    write_counted(rows, staging, "overwrite", partition_by)
+    staged = spark.read.parquet(staging)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        return write_counted(staged, path, "overwrite", partition_by)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
