@@ -41,17 +41,28 @@ class Changelog:
     def all(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
-    def previous(self, spark: SparkSession, batch_id: int, schema) -> DataFrame:
-        """The rows written by the newest batch before ``batch_id`` (a per-batch snapshot),
-        empty before the first one. Only that batch's folder is read."""
+    def last_batch_before(self, spark: SparkSession, batch_id: int):
+        """The newest batch id below ``batch_id`` that wrote rows here, or None."""
         try:
             older = spark.read.parquet(self.path).filter(F.col("batch_id") < batch_id)
-            last = older.agg(F.max("batch_id")).first()[0]
+            return older.agg(F.max("batch_id")).first()[0]
         except Exception:
-            last = None
-        if last is None:
+            return None
+
+    def batch(self, spark: SparkSession, batch_id, schema) -> DataFrame:
+        """The rows written by batch ``batch_id`` (empty when it wrote none)."""
+        if batch_id is None:
             return spark.createDataFrame([], schema)
-        return older.filter(F.col("batch_id") == last).drop("batch_id")
+        try:
+            rows = spark.read.parquet(self.path).filter(F.col("batch_id") == batch_id)
+            return rows.drop("batch_id")
+        except Exception:
+            return spark.createDataFrame([], schema)
+
+    def previous(self, spark: SparkSession, batch_id: int, schema) -> DataFrame:
+        """The rows of the newest earlier batch that wrote any. For snapshots that can be
+        empty, look the batch up in a table that always gets a row and use :meth:`batch`."""
+        return self.batch(spark, self.last_batch_before(spark, batch_id), schema)
 
 
 def _run(df: DataFrame, checkpoint: str, mode: str, batch_fn) -> int:
@@ -207,11 +218,14 @@ def match_status(stream: DataFrame, log: Changelog, alerts: Changelog, checkpoin
     def on_batch(updated: DataFrame, batch_id: int) -> None:
         log.write(updated, batch_id)
         updated = updated.cache()
-        seen = [clock.previous(spark, batch_id, "now timestamp").agg(F.max("now")).first()[0],
+        # The clock gets one row from every batch, so it names the previous batch even when
+        # that batch left no pending match.
+        last = clock.last_batch_before(spark, batch_id)
+        seen = [clock.batch(spark, last, "now timestamp").agg(F.max("now")).first()[0],
                 updated.agg(F.max("last_seen")).first()[0]]
         now = max((t for t in seen if t is not None), default=None)
         clock.write(spark.createDataFrame([(now,)], "now timestamp"), batch_id)
-        before = pending.previous(spark, batch_id, _PENDING)
+        before = pending.batch(spark, last, _PENDING)
         ended = updated.filter(F.col("end_time").isNotNull()).select("match_id")
         opened = (updated.filter(F.col("start_time").isNotNull() & F.col("end_time").isNull())
                          .select("match_id", "start_time")

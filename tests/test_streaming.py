@@ -120,3 +120,36 @@ def test_match_status_alerts_once(spark, sf001):
     final = live.match_status_result(spark, log)
     lost_now = {r[0] for r in final.filter("status = 'lost'").select("match_id").collect()}
     assert lost_now <= {r[0] for r in raised.select("match_id").collect()}
+
+
+def test_match_status_pending_across_batches(spark):
+    from arenalog.streaming import live
+    import datetime as dt
+    run = _run_dir(spark)
+    watched = posixpath.join(run, "watched")
+    log = live.Changelog(posixpath.join(run, "state"), ["match_id"])
+    alerts = live.Changelog(posixpath.join(run, "alerts"), ["match_id"])
+    t0 = dt.datetime(2026, 8, 3, 10, 0, 0)
+
+    def env(eid, etype, mid, minutes):
+        t = t0 + dt.timedelta(minutes=minutes)
+        return (eid, etype, mid, t.isoformat(), "{}", 0, 0, t, t.date())
+
+    # made-up matches: m1 ends in time (its batch leaves nothing pending), m2 never ends,
+    # m3 is alerted and ends later, m4 passes its timeout by the last batch
+    batches = [
+        [env("a", "LogMatchStart", "m1", 0)],
+        [env("b", "LogMatchEnd", "m1", 30)],
+        [env("c", "LogMatchStart", "m2", 40), env("d", "LogPlayerKillV2", "m2", 50)],
+        [env("e", "LogMatchStart", "m3", 200)],
+        [env("f", "LogMatchStart", "m4", 400)],
+        [env("g", "LogMatchEnd", "m3", 600)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, S.BRONZE).coalesce(1).write.mode("append").parquet(watched)
+        live.match_status(ingest.file_stream(spark, watched, S.BRONZE), log, alerts,
+                          posixpath.join(run, "ckpt"))
+    raised = sorted(r[0] for r in alerts.all(spark).select("match_id").collect())
+    assert raised == ["m2", "m3", "m4"]
+    final = {r["match_id"]: r["status"] for r in live.match_status_result(spark, log).collect()}
+    assert final == {"m1": "complete", "m2": "lost", "m3": "complete", "m4": "lost"}
