@@ -1,0 +1,2 @@
+"""The game jobs: Silver, Gold, refresh runs, analytics, checks, profiles, telemetry,
+models and incremental maintenance."""
