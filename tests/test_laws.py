@@ -121,3 +121,22 @@ def test_quantiles_within_rank_error(spark, sf001):
         for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             at_or_below = sum(1 for x in values if x <= v)
             assert n * (q - 0.01) <= at_or_below <= n * (q + 0.01) + 1
+
+
+def test_blank_json_keys_on_awkward_payloads(spark):
+    from arenalog.operators.faults import blank_json_keys
+    # made-up payloads: spacing, escaped quotes, numbers, nulls, and id-like text in values
+    cases = [
+        json.dumps({"account_id": 'a"b\\', "nickname": "x"}),
+        '{"attacker_account_id":"p1","victim_account_id" :  "p2","weapon":"w","distance":12.5}',
+        json.dumps({"account_id": None, "item_id": "i"}),
+        json.dumps({"account_id": 42, "nickname": '"account_id": "zz"'}),
+        json.dumps({"nickname": "no ids here"}),
+    ]
+    df = spark.createDataFrame([(c,) for c in cases], "p string")
+    out = [r[0] for r in df.select(blank_json_keys("p", S.ACCOUNT_ID_FIELDS)).collect()]
+    for before, after in zip(cases, out):
+        b, a = json.loads(before), json.loads(after)
+        assert set(a) == set(b)
+        for k in b:
+            assert a[k] == (None if k in S.ACCOUNT_ID_FIELDS else b[k])
