@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from arenalog import schemas as S
 from arenalog.functions import iso_instant
-from arenalog.operators.dedup import keep_last
+from arenalog.operators.dedup import keep_last, order_struct
 from arenalog.plans.silver import DELIVERY_ORDER, parse_event
 from arenalog.streaming.ingest import drain
 
@@ -84,10 +84,12 @@ def first_delivery(stream: DataFrame) -> DataFrame:
     micro-batch's rows carry the batch timestamp, so an output row whose first-seen time
     equals its last-seen time is an id this batch met for the first time.
     """
-    order = F.struct(*[F.col(c) for c in DELIVERY_ORDER],
-                     *[F.col(c) for c in S.ENVELOPE_COLUMNS if c != "event_id"])
+    envelopes = stream.select(*S.BRONZE_COLUMNS)
+    # Same order as the batch dedup; the payload enters it only as a hash, so the state
+    # does not hold the payload twice.
+    order = order_struct(envelopes, list(DELIVERY_ORDER), ["event_id"], ["payload"])
     carried = [c for c in S.BRONZE_COLUMNS if c != "event_id"]
-    return (stream.select(*S.BRONZE_COLUMNS)
+    return (envelopes
                   .withColumn("_batch_time", F.current_timestamp())
                   .groupBy("event_id")
                   .agg(F.min_by(F.struct(*carried), order).alias("_kept"),
