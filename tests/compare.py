@@ -26,7 +26,7 @@ def _norm(v):
             return "nan"
         return round(v, 6)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None) - (v.utcoffset() or v.utcoffset())
+        return v.replace(tzinfo=None) - v.utcoffset()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
