@@ -408,7 +408,8 @@ def run_stream_silver_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_silver_kills")
     out = posixpath.join(run, "kills")
     live.stream_silver_kills(_envelope_stream(spark, tables_dir), out,
-                             posixpath.join(run, "_checkpoint"))
+                             posixpath.join(run, "_checkpoint"),
+                             bronze=_src(spark, tables_dir).envelopes())
     return spark.read.parquet(out).drop("batch_id")
 
 
@@ -442,7 +443,8 @@ def _first_deliveries(spark: SparkSession, tables_dir: str, run: str) -> DataFra
     """Stream the envelopes through exactly-once dedup into a table, and stream it back."""
     events = posixpath.join(run, "events")
     live.stream_first_deliveries(_envelope_stream(spark, tables_dir), events,
-                                 posixpath.join(run, "_checkpoint_events"))
+                                 posixpath.join(run, "_checkpoint_events"),
+                                 bronze=_src(spark, tables_dir).envelopes())
     return ingest.file_stream(spark, events, S.BRONZE).select(*S.BRONZE_COLUMNS)
 
 

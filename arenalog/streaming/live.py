@@ -11,7 +11,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenalog import schemas as S
@@ -104,31 +104,86 @@ def new_first_deliveries(updates: DataFrame) -> DataFrame:
                    .select("event_id", *[F.col(f"_kept.{c}").alias(c) for c in carried]))
 
 
+# The columns that identify a landed copy; the rest of the envelope enters as a hash.
+_COORDS = ["kafka_timestamp", "kafka_partition", "kafka_offset", "ingestion_date",
+           "event_type", "match_id", "event_time"]
+
+
+def _content_hash() -> Column:
+    return F.xxhash64("payload")
+
+
+def first_delivery_keys(stream: DataFrame) -> DataFrame:
+    """Like :func:`first_delivery`, but the state keeps only the winning copy's landing
+    coordinates and a hash of its payload (about a third of an envelope), not the copy.
+
+    The ordering is the batch dedup's: delivery order, then the short envelope fields,
+    then the payload hash.
+    """
+    envelopes = stream.select(*S.BRONZE_COLUMNS)
+    key = F.struct(*[F.col(c) for c in _COORDS], _content_hash().alias("payload_hash"))
+    return (envelopes.withColumn("_batch_time", F.current_timestamp())
+                     .groupBy("event_id")
+                     .agg(F.min(key).alias("_best"),
+                          F.min("_batch_time").alias("_first_seen"),
+                          F.max("_batch_time").alias("_last_seen")))
+
+
+def fetch_first_deliveries(updates: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Full envelopes of the ids a :func:`first_delivery_keys` batch saw first, re-read
+    from the Bronze table by their landing coordinates.
+
+    Only the landing dates of those ids are scanned (partition pruning on a Bronze table
+    partitioned by landing date), so the cost follows the batch, not the history.
+    """
+    new = (updates.filter(F.col("_first_seen") == F.col("_last_seen"))
+                  .select(F.col("event_id").alias("_id"),
+                          *[F.col(f"_best.{c}").alias(f"_{c}") for c in _COORDS],
+                          F.col("_best.payload_hash").alias("_h")))
+    dates = [r[0] for r in new.select("_ingestion_date").distinct().collect()]
+    landed = bronze.select(*S.BRONZE_COLUMNS).filter(F.col("ingestion_date").isin(dates))
+    match = F.col("event_id").eqNullSafe(F.col("_id")) & (_content_hash() == F.col("_h"))
+    for c in _COORDS:
+        match = match & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    # A copy landed twice under the same coordinates is the same row; keep one.
+    return (landed.join(new, match, "inner").select(*S.BRONZE_COLUMNS)
+                  .dropDuplicates(["event_id"]))
+
+
 def land_first_deliveries(stream: DataFrame, out_path: str, checkpoint: str,
-                          transform=None) -> int:
+                          transform=None, bronze: DataFrame | None = None) -> int:
     """Write every event id once, from its first delivery, into per-batch folders.
 
     ``transform`` (for example a payload parse) is applied to each batch's new rows. A
-    retried batch overwrites its own folder, so no row is ever written twice.
+    retried batch overwrites its own folder, so no row is ever written twice. With
+    ``bronze`` (the static Bronze table the stream reads), the state keeps only landing
+    coordinates and the rows are fetched back from Bronze; without it the state keeps
+    the winning envelope itself.
     """
     def on_batch(updates: DataFrame, batch_id: int) -> None:
-        rows = new_first_deliveries(updates)
+        if bronze is None:
+            rows = new_first_deliveries(updates)
+        else:
+            rows = fetch_first_deliveries(updates, bronze)
         if transform is not None:
             rows = transform(rows)
         rows.write.mode("overwrite").parquet(posixpath.join(out_path, f"batch_id={batch_id}"))
 
-    return _run(first_delivery(stream), checkpoint, "update", on_batch)
+    aggregate = first_delivery(stream) if bronze is None else first_delivery_keys(stream)
+    return _run(aggregate, checkpoint, "update", on_batch)
 
 
-def stream_silver_kills(stream: DataFrame, out_path: str, checkpoint: str) -> int:
+def stream_silver_kills(stream: DataFrame, out_path: str, checkpoint: str,
+                        bronze: DataFrame | None = None) -> int:
     """Append the kill facts of first deliveries to the kills table."""
     return land_first_deliveries(stream, out_path, checkpoint,
-                                 lambda rows: parse_event(rows, S.PLAYER_KILL))
+                                 lambda rows: parse_event(rows, S.PLAYER_KILL), bronze)
 
 
-def stream_first_deliveries(stream: DataFrame, out_path: str, checkpoint: str) -> int:
+def stream_first_deliveries(stream: DataFrame, out_path: str, checkpoint: str,
+                            bronze: DataFrame | None = None) -> int:
     """Land first deliveries as a deduplicated event table that later streams can read."""
-    return land_first_deliveries(stream, out_path, checkpoint)
+    return land_first_deliveries(stream, out_path, checkpoint, bronze=bronze)
 
 
 def dedup_within_watermark(stream: DataFrame, out_path: str, checkpoint: str,

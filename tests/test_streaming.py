@@ -69,15 +69,22 @@ def _feed(spark, sf_dir, parts=3):
     return run, watched, add, env
 
 
-def test_stream_silver_kills_exactly_once_across_restarts(spark, sf001):
+import pytest
+
+
+@pytest.mark.parametrize("slim", [False, True])
+def test_stream_silver_kills_exactly_once_across_restarts(spark, sf001, slim):
     from arenalog.plans import silver
     from arenalog.streaming import live
     run, watched, add, env = _feed(spark, sf001)
     out, ckpt = posixpath.join(run, "kills"), posixpath.join(run, "ckpt")
     for _ in range(3):
         add()
-        live.stream_silver_kills(ingest.file_stream(spark, watched, S.BRONZE), out, ckpt)
-    assert live.stream_silver_kills(ingest.file_stream(spark, watched, S.BRONZE), out, ckpt) == 0
+        live.stream_silver_kills(ingest.file_stream(spark, watched, S.BRONZE), out, ckpt,
+                                 bronze=spark.read.parquet(watched) if slim else None)
+    bronze = spark.read.parquet(watched) if slim else None
+    assert live.stream_silver_kills(ingest.file_stream(spark, watched, S.BRONZE), out, ckpt,
+                                    bronze=bronze) == 0
     got = spark.read.parquet(out).drop("batch_id")
     assert got.count() == got.select("event_id").distinct().count()
     want = silver.silver_kills(silver.deduplicated_events(env))
