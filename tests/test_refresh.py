@@ -59,7 +59,18 @@ def test_empty_bronze_succeeds(spark, sf0001):
 
 
 def test_full_refresh_stage_counts(spark, sf0001):
+    src = SourceTables(spark, sf0001)
     stages = dict(jobs.run_full_refresh(spark, sf0001).collect())
-    records = SourceTables(spark, sf0001).broker_records().count()
-    assert stages["bronze"] == records
-    assert stages["silver"] > 1 and stages["gold"] > 0
+    landed = jobs.run_bronze_ingest(spark, sf0001)
+    assert stages["bronze"] == src.broker_records().count() == landed.count()
+    events = silver.deduplicated_events(src.envelopes().unionByName(landed))
+    kills = silver.silver_kills(events)
+    matches = silver.silver_matches(events)
+    history = silver.player_profile_scd(src.snapshots())
+    silver_rows = (kills.count() + silver.silver_damages(events).count()
+                   + silver.silver_pickups(events).count() + matches.count() + history.count())
+    assert stages["silver"] == silver_rows + 1
+    gold_rows = (gold.player_stats(kills, history).count()
+                 + gold.match_summary(matches, kills).count()
+                 + gold.item_category_stats(silver.silver_pickups(events)).count())
+    assert stages["gold"] == gold_rows
