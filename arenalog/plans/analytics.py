@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arenalog import schemas as S
 from arenalog.functions import iso_instant, text_date
-from arenalog.operators.summaries import top_k, top_value
+from arenalog.operators.summaries import top_k
 
 
 def _roles(kills: DataFrame, damages: DataFrame, pickups: DataFrame) -> DataFrame:
