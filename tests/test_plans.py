@@ -40,9 +40,26 @@ HOT_PATH = ["deduplicated_events", "silver_kills", "silver_matches", "player_sta
             "player_sessions", "ledger_loss_trend", "nemesis"]
 
 
+def _computed(spark, tables_dir, name):
+    """The computation behind a job; jobs that write their table return the stored copy,
+    so for those the plan is rebuilt from the plan functions."""
+    from arenalog.plans import gold
+    src = SourceTables(spark, tables_dir)
+    events = silver.deduplicated_events(src.envelopes())
+    owned = {
+        "silver_kills": lambda: silver.silver_kills(events),
+        "silver_matches": lambda: silver.silver_matches(events),
+        "player_stats": lambda: gold.player_stats(silver.silver_kills(events),
+                                                  silver.player_profile_scd(src.snapshots())),
+        "match_summary": lambda: gold.match_summary(silver.silver_matches(events),
+                                                    silver.silver_kills(events)),
+    }
+    return owned[name]() if name in owned else getattr(jobs, f"run_{name}")(spark, tables_dir)
+
+
 @pytest.mark.parametrize("name", HOT_PATH)
 def test_plans_stay_in_the_jvm_and_windows_are_partitioned(spark, sf0001, name):
-    df = getattr(jobs, f"run_{name}")(spark, sf0001)
+    df = _computed(spark, sf0001, name)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     for python_node in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"):
