@@ -74,3 +74,11 @@ def test_full_refresh_stage_counts(spark, sf0001):
                  + gold.match_summary(matches, kills).count()
                  + gold.item_category_stats(silver.silver_pickups(events)).count())
     assert stages["gold"] == gold_rows
+
+
+def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
+    from arenalog.__main__ import job_names, main
+    assert "silver_refresh" in job_names() and "player_stats" in job_names()
+    out = str(tmp_path / "categories")
+    assert main(["item_category_stats", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
