@@ -19,6 +19,8 @@ def with_halo(df: DataFrame, order: Sequence[str], bucket: Column, lookback: int
     bucket's first row. Column ``_b`` is the bucket a row is processed in and ``_own``
     tells its own rows from halo copies."""
     rows = df.withColumn("_b", bucket)
+    if lookback <= 0:
+        return rows.withColumn("_own", F.lit(True))
     desc = [F.col(c).desc() for c in order]
     tails = (rows.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(*desc)))
                  .filter(F.col("_r") <= lookback).drop("_r"))

@@ -7,6 +7,19 @@ from arenalog.plans import checks
 from tests.compare import normalise
 
 
+def _ledger(spark, rows):
+    return spark.createDataFrame(rows, "run_timestamp timestamp, total_events long, "
+                                       "total_matches long, incomplete_matches long, "
+                                       "duplicate_count long, loss_ratio double")
+
+
+def test_single_run_window(spark):
+    rows = [(dt.datetime(2026, 8, 3, h), 1, 1, 0, 0, 0.1 * h) for h in range(5)]
+    got = sorted(tuple(r) for r in checks.ledger_loss_trend(_ledger(spark, rows), runs=1)
+                 .collect())
+    assert [r[2] for r in got] == [r[5] for r in rows]
+
+
 def test_loss_trend_across_buckets(spark):
     # made-up ledger: runs minutes to hours apart, some hours empty, some rows repeated
     rng = random.Random(1)
