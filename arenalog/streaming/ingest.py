@@ -66,3 +66,12 @@ def land_event_files(spark: SparkSession, folder: str, out_path: str, checkpoint
                  .trigger(availableNow=True)
                  .start(out_path))
     return drain(query)
+
+
+def land_topic(spark: SparkSession, servers: str, topic: str, bronze_path: str,
+               checkpoint: str, run_date) -> int:
+    """Land everything available on a Kafka topic into Bronze and stop: the first run
+    starts from the earliest offset, later runs from the checkpoint. Needs the Spark
+    Kafka connector on the classpath."""
+    from arenalog.sources.records import topic_stream
+    return land_records(topic_stream(spark, servers, topic), bronze_path, checkpoint, run_date)
