@@ -89,6 +89,8 @@ def run_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the Silver tables in a fresh lake folder and return the appended ledger row
+    (stamped with the newest broker time in Bronze)."""
     src = _src(spark, tables_dir)
     lake = Lake(spark, new_run_dir(spark, "silver_refresh"))
     ledger_row, _ = refresh.silver_refresh(spark, lake, src.envelopes(), src.snapshots())
@@ -120,6 +122,8 @@ def run_weapon_kill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild Silver, then Gold from the stored Silver tables; one row per Gold table with
+    the rows written."""
     lake = _silver_lake(spark, tables_dir, "gold_refresh")
     report, _ = refresh.gold_refresh(lake)
     return report
@@ -241,6 +245,7 @@ def run_duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sampled_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable 1% sample of deduplicated events within every event type (seed 7)."""
     return sampling.stratified_sample(_events(spark, tables_dir), "event_type", 0.01, seed=7)
 
 
@@ -405,6 +410,7 @@ def _envelope_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_silver_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the envelopes through exactly-once dedup into the kills table; return it."""
     run = new_run_dir(spark, "stream_silver_kills")
     out = posixpath.join(run, "kills")
     live.stream_silver_kills(_envelope_stream(spark, tables_dir), out,
@@ -414,6 +420,7 @@ def run_stream_silver_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_dedup_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the envelopes through the watermark-bounded dedup; return what it kept."""
     run = new_run_dir(spark, "stream_dedup_watermark")
     out = posixpath.join(run, "events")
     live.dedup_within_watermark(_envelope_stream(spark, tables_dir), out,
@@ -422,6 +429,8 @@ def run_stream_dedup_watermark(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_stream_kills_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the envelopes into running kill counts per (match, minute); return the latest
+    count of every key."""
     run = new_run_dir(spark, "stream_kills_per_minute")
     log = live.Changelog(posixpath.join(run, "counts"), ["match_id", "minute"])
     live.kills_per_minute(_envelope_stream(spark, tables_dir), log,
@@ -431,6 +440,8 @@ def run_stream_kills_per_minute(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_stream_match_status(spark: SparkSession, tables_dir: str,
                             timeout_seconds: int = 7200) -> DataFrame:
+    """Stream start and end events into per-match state (raising lost-match alerts per
+    batch); return every match's final status."""
     run = new_run_dir(spark, "stream_match_status")
     log = live.Changelog(posixpath.join(run, "state"), ["match_id"])
     alerts = live.Changelog(posixpath.join(run, "alerts"), ["match_id"])
@@ -449,6 +460,8 @@ def _first_deliveries(spark: SparkSession, tables_dir: str, run: str) -> DataFra
 
 
 def run_stream_player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream first deliveries into per-minute player activity; return the sessions built
+    from it."""
     run = new_run_dir(spark, "stream_player_sessions")
     log = live.Changelog(posixpath.join(run, "minutes"), ["account_id", "minute"])
     live.activity_minutes(_first_deliveries(spark, tables_dir, run), log,
@@ -457,6 +470,7 @@ def run_stream_player_sessions(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_stream_live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream first deliveries into kill counts; return the top ten after the last batch."""
     run = new_run_dir(spark, "stream_live_leaderboard")
     board = live.Changelog(posixpath.join(run, "board"), ["rank"])
     live.live_leaderboard(_first_deliveries(spark, tables_dir, run), board,
