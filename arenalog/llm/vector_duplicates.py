@@ -2,8 +2,8 @@
 
 Every vector belongs to the cell of its nearest centre. It also visits each other cell that may
 hold a vector close enough: cells meet halfway between their centres, so a vector further from
-that border than the largest linking angle has no link beyond it. No link is lost between
-cells, and each vector finds all its links in its own cell.
+that border than the largest linking angle has no link beyond it. Of two cells, the vectors of
+the first visit the second, so no link is lost and none is found twice.
 
 Equal vectors are compared once. Large cells are compared in pairs of blocks, so no task holds
 a whole cell, and links of a block reach the others as few as connect its vectors.
@@ -25,12 +25,12 @@ from arenalog.llm.vectors import drawn_vectors, fit_centres, matrix, same_length
 
 CELL_VECTORS = 4000
 MOST_CELLS = 1 << 14  # bounds the table of centres that every task holds
-BLOCK_VECTORS = 2048
+BLOCK_VECTORS = 8192
 ROWS_AT_ONCE = 256
 
 
 def place_in_cells(distinct: DataFrame, centres: np.ndarray, cosine: float) -> DataFrame:
-    """Each vector in its own cell and, with ``own`` false, in those where it may have links."""
+    """Each vector in its own cell and, with ``own`` false, in later ones where it may have links."""
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
     reach = math.sqrt(1 - cosine * cosine) + 1e-9
 
@@ -42,7 +42,8 @@ def place_in_cells(distinct: DataFrame, centres: np.ndarray, cosine: float) -> D
                 near = unit(matrix(part.column("vector"))) @ centres.T
                 home = near.argmax(axis=1)
                 between = np.linalg.norm(centres[home][:, None] - centres, axis=2)
-                row, cell = np.nonzero(near.max(axis=1, keepdims=True) - near <= reach * between)
+                close = near.max(axis=1, keepdims=True) - near <= reach * between
+                row, cell = np.nonzero(close & (np.arange(len(centres)) >= home[:, None]))
                 placed = part.take(pa.array(row))
                 yield placed.append_column("cell", pa.array(cell.astype(np.int32))).append_column(
                     "own", pa.array(home[row] == cell))
@@ -61,32 +62,38 @@ def block_pairs(placed: DataFrame) -> DataFrame:
     own = (sized.where("own").withColumn("left", dealt(F.col("own_blocks"))).withColumn("right", every("all_blocks")))
     other = sized.withColumn("right", dealt(F.col("all_blocks"))).withColumn("left", every("own_blocks"))
     columns = ["cell", "left", "right", "node", "vector", "copies"]
-    return own.select(*columns, F.lit(True).alias("counted")).union(other.select(*columns, F.lit(False)))
+    return (own.select(*columns, F.lit(False).alias("visits"), F.lit(True).alias("on_left"))
+            .union(other.select(*columns, ~F.col("own"), F.lit(False))))
 
 
 def compare_blocks(cosine: float):
-    """For a pair of blocks: how many vectors each counted one links to, and links that connect them."""
+    """For a pair of blocks: how many vectors each one links to, and links that connect them.
+
+    Two vectors of the cell itself meet twice, once on either side, and count on the left; a
+    visitor meets each of them once, and both count.
+    """
     def compare(table: pa.Table) -> pa.Table:
         rows = table.combine_chunks()
-        counted = rows.column("counted").to_numpy()
+        on_left, visits = rows.column("on_left").to_numpy(), rows.column("visits").to_numpy()
         vectors, node = unit(matrix(rows.column("vector"))), rows.column("node").to_numpy()
         copies = rows.column("copies").to_numpy()
-        left, right = np.flatnonzero(counted), np.flatnonzero(~counted)
-        links, ends = np.zeros(len(left), np.int64), [(node[:0], node[:0])]
+        left, right = np.flatnonzero(on_left), np.flatnonzero(~on_left)
+        links, ends = np.zeros(len(node), np.int64), [(node[:0], node[:0])]
         for at in range(0, len(left), ROWS_AT_ONCE):
             part = left[at:at + ROWS_AT_ONCE]
-            linked = vectors[part] @ vectors[right].T >= cosine
-            linked &= node[part][:, None] != node[right]
-            links[at:at + ROWS_AT_ONCE] = linked @ copies[right]
-            a, b = np.nonzero(linked)
+            a, b = np.nonzero(vectors[part] @ vectors[right].T >= cosine)
+            a, b = part[a], right[b]
+            a, b = a[node[a] != node[b]], b[node[a] != node[b]]
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b[visits[b]], copies[a[visits[b]]])
             if len(a):
-                ends.append(spanning_links(node[part][a], node[right][b]))
+                ends.append(spanning_links(node[a], node[b]))
         a, b = spanning_links(*(np.concatenate(side) for side in zip(*ends)))
-        found = links > 0
-        return pa.table({"node": np.concatenate([node[left][found], a]),
+        found = np.flatnonzero(links)
+        return pa.table({"node": np.concatenate([node[found], a]),
                          "links": np.concatenate([links[found], np.zeros(len(a), np.int64)]),
-                         "other": pa.array(np.concatenate([np.zeros(found.sum(), np.int64), b]),
-                                           mask=np.arange(found.sum() + len(a)) < found.sum())})
+                         "other": pa.array(np.concatenate([np.zeros(len(found), np.int64), b]),
+                                           mask=np.arange(len(found) + len(a)) < len(found))})
 
     return compare
 
