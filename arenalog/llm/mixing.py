@@ -22,7 +22,7 @@ MOST_COPIES = 2
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 1 << 14
 # Texts are strung together in groups of about this many, so that no task orders a whole source.
-GROUP_ROWS = 10_000
+GROUP_ROWS = 1000
 SEED = 7
 # Prime multipliers of the permutations; the second serves block counts that the first divides.
 PRIMES = (2147483647, 2147483629)
@@ -135,7 +135,8 @@ def mixed_pieces(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
            .select("row", "number", "block", (F.col("from") - F.col("start")).alias("first"),
                    (F.col("to") - F.col("from")).alias("words")))
     times = drawn_blocks(sources).groupBy("number", "block").agg(F.count("*").alias("times"))
-    return sources, cut.join(times, ["number", "block"]).select("row", "first", "words", "times")
+    # Spark takes the drawn blocks for as small as the counts they come from; they must not be broadcast.
+    return sources, cut.join(times.hint("merge"), ["number", "block"]).select("row", "first", "words", "times")
 
 
 def mix_shares(docs: DataFrame) -> DataFrame:
@@ -166,10 +167,11 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     _, pieces = mixed_pieces(rows.select("row", "source", "size"))
     taken = pieces.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("pieces"))
     words = F.regexp_extract_all(F.concat("doc.text", F.lit(" ")), F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
-    mixed = (rows.join(taken, "row").select("doc", "pieces", words.alias("words"))
-             .withColumn("text", F.rtrim(F.expr(
-                 "array_join(flatten(transform(pieces, p -> flatten(array_repeat("
-                 "slice(words, cast(p.first + 1 as int), cast(p.words as int)), cast(p.times as int))))), '')"))))
+    # The text is split once per document: a lambda's argument is computed before its body.
+    cut = ("array_join(flatten(transform(pieces, p -> flatten(array_repeat("
+           "slice(w, cast(p.first + 1 as int), cast(p.words as int)), cast(p.times as int))))), '')")
+    mixed = (rows.join(taken, "row").select("doc", "pieces", F.array(words).alias("split"))
+             .select("doc", F.rtrim(F.expr(f"transform(split, w -> {cut})")[0]).alias("text")))
     fresh = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))}
     return mixed.select(*(fresh.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
