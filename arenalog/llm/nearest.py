@@ -110,9 +110,10 @@ def best_in_list(count: int):
             for query, score, limit in zip(part, scores, least):
                 good = np.flatnonzero(score >= limit)
                 good = good[np.lexsort((first[held[good]], -score[good]))[:enough]]
-                found.append((np.full(len(good), node[query]), node[held[good]], score[good]))
-        query, near, score = map(np.concatenate, zip(*found)) if found else (node[:0], node[:0], np.zeros(0))
-        return pa.table({"query": query, "near": near, "score": score})
+                found.append((np.full(len(good), node[query]), held[good], score[good]))
+        query, near, score = (map(np.concatenate, zip(*found)) if found
+                              else (node[:0], np.zeros(0, np.int64), np.zeros(0)))
+        return pa.table({"query": query, "near": node[near], "first": first[near].astype(np.int64), "score": score})
 
     return search
 
@@ -153,10 +154,13 @@ def search_vectors(vectors: DataFrame, asked, count: int) -> DataFrame:
              .union(wanted.withColumn("first", F.lit(None).cast("long")).join(blocks, "list")
                     .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                     .select(*columns, F.lit(True))))
-    found = (dealt.groupBy("list", "block").applyInArrow(best_in_list(count + 1), "query long, near long, score double")
-             .groupBy("query", "near").agg(F.max("score").alias("score")))
+    found = (dealt.groupBy("list", "block").applyInArrow(best_in_list(count + 1), "query long, near long, first long, score double")
+             .groupBy("query", "near", "first").agg(F.max("score").alias("score")))
+    # A vector among the best is there with its smallest id, so further vectors can't matter.
+    best_vectors = Window.partitionBy("query").orderBy(F.desc("score"), "first")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    near = (found.join(distinct.select(F.col("node").alias("near"), F.explode("ids").alias("vec_id")), "near")
+    near = (found.withColumn("place", F.row_number().over(best_vectors)).where(F.col("place") <= count + 1).drop("place")
+            .join(distinct.select(F.col("node").alias("near"), F.explode("ids").alias("vec_id")), "near")
             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= count + 1))
     # The query's own row takes at most one place; those behind it move up.
     own = F.max(F.when(F.col("vec_id") == F.col("query_id"), F.col("place"))).over(Window.partitionBy("query_id"))
