@@ -9,6 +9,8 @@ at most a few rounds and the plan does not grow with the number of rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def _cut(df: DataFrame, i: int, previous: DataFrame | None) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
-             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; returns (node, rank).
 
     ``r(v) = (1-d)/N + d * (sum over edges u->v of r(u) w(u,v) / W(u) + D/N)`` where ``D`` is
@@ -49,7 +51,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         return spark.createDataFrame([], "node string, rank double")
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, max_rounds + 1):
+    held = None
+    for i in count(1):
         flow = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                     .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -57,7 +60,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                     .select("node", "has_out",
                             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
                             .alias("rank"), F.col("rank").alias("_old")))
-        new = _cut(new, i, ranks if i > 1 else None)
+        new = held = _cut(new, i, held)
         # One pass gives both the change of this round and the next round's dangling mass.
         change, dangling = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))),
@@ -68,8 +71,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     return ranks.select("node", "rank")
 
 
-def connected_components(members: DataFrame, item: str, group: str,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(members: DataFrame, item: str, group: str) -> DataFrame:
     """Components of items linked by sharing a group, as (item, component).
 
     The graph stays bipartite (item to group membership), so a group with many members is
@@ -80,14 +82,15 @@ def connected_components(members: DataFrame, item: str, group: str,
     links = members.select(F.col(item).alias("item"), F.col(group).alias("grp")).distinct()
     links = links.checkpoint(eager=True)
     labels = links.select("item").distinct().select("item", F.col("item").alias("label"))
-    for i in range(1, max_rounds + 1):
+    held = None
+    for i in count(1):
         group_label = (links.join(labels, "item")
                             .groupBy("grp").agg(F.min("label").alias("glabel")))
         new = (links.join(group_label, "grp")
                     .groupBy("item").agg(F.min("glabel").alias("label")))
         new = (new.join(labels.select("item", F.col("label").alias("_old")), "item")
                   .select("item", F.least("label", "_old").alias("label"), "_old"))
-        new = _cut(new, i, labels if i > 1 else None)
+        new = held = _cut(new, i, held)
         changed = new.filter(F.col("label") != F.col("_old")).count()
         labels = new.drop("_old")
         if changed == 0:

@@ -18,15 +18,22 @@ from arenalog import schemas as S
 from arenalog.sources.records import decode_records
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
                 max_files: int | None = None, **options) -> DataFrame:
-    """A stream over the files of a folder, or over one file given by its path."""
+    """A stream over the files of a folder (a table stored as one too), or over one file."""
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     for k, v in options.items():
         reader = reader.option(k, v)
-    if path.rstrip("/").endswith(f".{fmt}"):
+    if path.rstrip("/").endswith(f".{fmt}") and not is_folder(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)

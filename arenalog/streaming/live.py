@@ -12,6 +12,7 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from arenalog import schemas as S
@@ -21,6 +22,12 @@ from arenalog.plans.silver import DELIVERY_ORDER, parse_event
 from arenalog.streaming.ingest import drain
 
 
+def only_if_missing(error: AnalysisException) -> None:
+    """Go on if nothing has been written yet; any other failure to read is passed on."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
+
+
 class Changelog:
     """Per-batch result folders under one path, resolved to the latest row per key."""
 
@@ -34,7 +41,8 @@ class Changelog:
     def latest(self, spark: SparkSession, schema) -> DataFrame:
         try:
             df = spark.read.parquet(self.path)
-        except Exception:
+        except AnalysisException as error:
+            only_if_missing(error)
             return spark.createDataFrame([], schema)
         return keep_last(df, self.keys, ["batch_id"]).drop("batch_id")
 
@@ -46,7 +54,8 @@ class Changelog:
         try:
             older = spark.read.parquet(self.path).filter(F.col("batch_id") < batch_id)
             return older.agg(F.max("batch_id")).first()[0]
-        except Exception:
+        except AnalysisException as error:
+            only_if_missing(error)
             return None
 
     def batch(self, spark: SparkSession, batch_id, schema) -> DataFrame:
@@ -56,7 +65,8 @@ class Changelog:
         try:
             rows = spark.read.parquet(self.path).filter(F.col("batch_id") == batch_id)
             return rows.drop("batch_id")
-        except Exception:
+        except AnalysisException as error:
+            only_if_missing(error)
             return spark.createDataFrame([], schema)
 
     def previous(self, spark: SparkSession, batch_id: int, schema) -> DataFrame:
