@@ -16,12 +16,14 @@ import json
 import os
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from arenalog.llm.storage import read_table, utf8
 
@@ -29,7 +31,9 @@ NO_RANK = 1 << 60
 # Words with more parts are merged through a heap.
 SHORT_WORD = 64
 # A worker forgets its chunks once it holds so many, to bound its memory.
-KEPT_CHUNKS = 600_000
+KEPT_CHUNKS = 150_000
+# Texts encoded before their results are handed on, so that a worker never holds many.
+TEXTS_AT_ONCE = 256
 
 
 def byte_symbols() -> list[str]:
@@ -163,14 +167,19 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("ids binary, decoded binary")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(shared.value)
-        ids = [bpe.encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [bpe.decode(i) for i in ids]})
-
-    return (docs.select("doc_id", encode(utf8(F.col("text"))).alias("coded"))
-            .select("doc_id", "coded.ids", "coded.decoded"))
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                ids = [bpe.encode(t) for t in part.column("text").to_pylist()]
+                decoded = pa.array([bpe.decode(i) for i in ids], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary()), decoded],
+                                                 ["doc_id", "ids", "decoded"])
+
+    texts = docs.select("doc_id", utf8(F.col("text")).alias("text"))
+    coded = StructType([texts.schema["doc_id"], StructField("ids", BinaryType()), StructField("decoded", BinaryType())])
+    return texts.mapInArrow(encode, coded)
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
