@@ -31,7 +31,7 @@ NO_RANK = 1 << 60
 # Words with more parts are merged through a heap.
 SHORT_WORD = 64
 # A worker forgets its chunks once it holds so many, to bound its memory.
-KEPT_CHUNKS = 150_000
+KEPT_CHUNKS = 300_000
 # Texts encoded before their results are handed on, so that a worker never holds many.
 TEXTS_AT_ONCE = 256
 
