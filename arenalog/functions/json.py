@@ -1,16 +1,18 @@
 """JSON helpers over text columns.
 
-``from_json`` in its permissive mode already gives the semantics the event tables need:
+``from_json`` in its permissive mode gives most of the semantics the event tables need:
 a payload that is not a JSON object yields nulls in every field, a field of the wrong JSON
 type is nulled on its own (a number sent as text is null in a double field, ``4.0`` is null
 in an int field), and extra fields are ignored. One ``from_json`` per row feeds all fields.
+On its own the parser stops at the object's end, so texts are parsed inside an enclosing
+value: anything after the object then makes the whole text malformed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 
 def _col(c: Column | str) -> Column:
@@ -18,13 +20,20 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_object(text: Column | str, schema: StructType) -> Column:
-    """Parse JSON object text into a struct of ``schema``; nulls for anything else."""
-    return F.from_json(_col(text), schema)
+    """Parse JSON object text into a struct of ``schema``; nulls for anything else.
+
+    Numbers must be JSON numbers: the text "NaN" is none.
+    """
+    shape = ArrayType(StructType([StructField("value", schema)]))
+    enclosed = F.concat(F.lit('[{"value":'), _col(text), F.lit("}]"))
+    return F.from_json(enclosed, shape, {"allowNonNumericNumbers": "false"})[0]["value"]
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is a well-formed JSON object, false otherwise (null text too)."""
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    enclosed = F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":0}'))
+    whole = F.json_object_keys(enclosed) == F.array(F.lit("value"), F.lit("end"))
+    return F.coalesce(F.json_object_keys(_col(text)).isNotNull() & whole, F.lit(False))
 
 
 def json_string_field(text: Column | str, field: str) -> Column:
