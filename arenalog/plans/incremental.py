@@ -4,7 +4,9 @@ stored tables instead of rebuilding them from all history.
 Stored events are partitioned by landing date. A merge looks the batch's ids up in a scan
 of four small columns (id and delivery order), appends the new ids to their landing
 dates, and rewrites only the date partitions that hold a row the batch replaces (or that
-receive rows), so an ordinary batch rewrites nothing that was already stored.
+receive rows), so an ordinary batch rewrites nothing that was already stored. A rewritten
+partition gets one marker row, which readers skip: without it, a partition whose last row
+was replaced would hold no new rows and so keep its old ones.
 
 Profile history is split into hash buckets of the account; a batch reads and rewrites only
 the buckets of the accounts it carries.
@@ -33,16 +35,17 @@ def history_store(spark: SparkSession, path: str, buckets: int = 64) -> Bucketed
 
 
 EVENT_PARTITION = "ingestion_date"
+MARKER = "is_marker"
 
 
 def write_events(events: DataFrame, path: str) -> int:
     """Store deduplicated events, partitioned by landing date."""
-    return write_counted(events.select(*S.BRONZE_COLUMNS), path, "overwrite",
-                         [EVENT_PARTITION])
+    return write_counted(events.select(*S.BRONZE_COLUMNS, F.lit(False).alias(MARKER)), path,
+                         "overwrite", [EVENT_PARTITION])
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*S.BRONZE_COLUMNS)
+    return spark.read.parquet(path).filter(~F.col(MARKER)).select(*S.BRONZE_COLUMNS)
 
 
 def merge_new_events(spark: SparkSession, path: str, batch: DataFrame, work_dir: str) -> int:
@@ -55,7 +58,7 @@ def merge_new_events(spark: SparkSession, path: str, batch: DataFrame, work_dir:
     order = list(DELIVERY_ORDER)
     first = keep_first(batch.select(*S.BRONZE_COLUMNS), ["event_id"], order, ["payload"])
     first = first.withColumn("_bo", F.struct(*order)).cache()
-    stored_keys = (spark.read.parquet(path)
+    stored_keys = (read_events(spark, path)
                         .select("event_id", F.struct(*order).alias("_so"),
                                 F.col(EVENT_PARTITION).alias("_part")))
     matched = first.select("event_id", "_bo").join(
@@ -69,14 +72,20 @@ def merge_new_events(spark: SparkSession, path: str, batch: DataFrame, work_dir:
                .unionByName(contenders.select(F.col(EVENT_PARTITION).alias("_part")))
                .distinct())
     parts = [r[0] for r in touched.collect()]
-    kept = spark.read.parquet(path).filter(F.col(EVENT_PARTITION).isin(parts))
+    markers = spark.createDataFrame([(part, True) for part in parts],
+                                    f"{EVENT_PARTITION} date, {MARKER} boolean")
+    in_parts = F.col(EVENT_PARTITION).isin([p for p in parts if p is not None])
+    if None in parts:
+        in_parts = in_parts | F.col(EVENT_PARTITION).isNull()
+    kept = read_events(spark, path).filter(in_parts)
     merged = keep_first(kept.select(*S.BRONZE_COLUMNS)
                             .unionByName(contenders.select(*S.BRONZE_COLUMNS)),
                         ["event_id"], order, ["payload"])
-    written = overwrite_partitions(merged, path, [EVENT_PARTITION],
+    marked = merged.withColumn(MARKER, F.lit(False)).unionByName(markers, allowMissingColumns=True)
+    written = overwrite_partitions(marked, path, [EVENT_PARTITION],
                                    posixpath.join(work_dir, "staging_events"))
     first.unpersist()
-    return written
+    return written - len(parts)
 
 
 def merge_new_snapshots(store: BucketedStore, batch: DataFrame, work_dir: str) -> int:
