@@ -28,8 +28,8 @@ def _src(spark: SparkSession, tables_dir: str) -> SourceTables:
     return SourceTables(spark, tables_dir)
 
 
-def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.deduplicated_events(_src(spark, tables_dir).envelopes())
+def _events(spark: SparkSession, tables_dir: str, columns=S.BRONZE_COLUMNS) -> DataFrame:
+    return silver.deduplicated_events(_src(spark, tables_dir).envelopes(), columns)
 
 
 def _owned(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
@@ -220,11 +220,13 @@ def run_match_duration_mismatch(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_hourly_event_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.hourly_event_volume(_events(spark, tables_dir))
+    events = _events(spark, tables_dir, ["event_type", "match_id", "event_time"])
+    return analytics.hourly_event_volume(events)
 
 
 def run_orphan_match_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.orphan_match_events(_events(spark, tables_dir))
+    events = _events(spark, tables_dir, ["event_type", "match_id", "event_time"])
+    return analytics.orphan_match_events(events)
 
 
 def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +235,7 @@ def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = _src(spark, tables_dir).envelopes()
-    return analytics.event_type_counts(bronze, silver.deduplicated_events(bronze))
+    return analytics.event_type_counts(bronze, silver.deduplicated_events(bronze, ["event_type"]))
 
 
 def run_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,12 +32,14 @@ def order_struct(df: DataFrame, order: Sequence[str | Column], keys: Sequence[st
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-               hashed: Sequence[str] = ()) -> DataFrame:
+               hashed: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys`` (null keys form one group): the smallest by ``order``.
 
-    All columns come back unchanged and in their original order.
+    Columns come back unchanged and in their original order. Callers that need only some
+    name them in ``columns``, so that wide ones stay out of the shuffle; which row is kept
+    does not depend on that choice.
     """
-    cols = df.columns
+    cols = list(columns or df.columns)
     carried = [c for c in cols if c not in keys]
     order_key = order_struct(df, order, keys, hashed)
     kept = df.groupBy(*keys).agg(F.min_by(F.struct(*carried), order_key).alias("_kept"))

@@ -99,3 +99,11 @@ def test_window_detector(spark, sf0001):
     df = jobs.run_telemetry_type_ranking(spark, sf0001)
     df.collect()
     assert unpartitioned_windows(df._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize("job", [jobs.run_event_type_counts, jobs.run_hourly_event_volume,
+                                 jobs.run_orphan_match_events])
+def test_unread_payload_stays_out_of_the_shuffle(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    kept = [line for line in plan.splitlines() if "min_by(" in line]
+    assert kept and all("payload, payload#" not in line for line in kept)
