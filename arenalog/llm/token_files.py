@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from arenalog.llm.storage import read_table, utf8
-from arenalog.llm.word_bpe import KeptChunks, byte_symbols, read_vocabulary
+from arenalog.llm.word_bpe import KEPT_CHUNKS, byte_symbols, read_vocabulary
 from arenalog.session import new_run_dir
 
 END_ID = 2
@@ -42,6 +42,20 @@ ORC_OPTIONS = {
 }
 
 
+class KeptChunks(dict):
+    """Token ids by chunk, computed on first use."""
+
+    def __init__(self, encode_chunk):
+        super().__init__()
+        self.encode_chunk = encode_chunk
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        if len(self) >= KEPT_CHUNKS:
+            self.clear()
+        ids = self[chunk] = self.encode_chunk(chunk)
+        return ids
+
+
 class LibraryEncoder:
     """The library's token ids of whole texts, through ids kept per chunk and per word."""
 

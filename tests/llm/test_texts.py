@@ -52,9 +52,9 @@ def test_long_words_merge_like_short_ones():
     bpe = word_bpe.word_bpe(word_bpe.read_vocabulary("word_bpe_49k.json"))
     draw = random.Random(1)
     for _ in range(200):
-        word = "".join(draw.choice("theandig") for _ in range(40)).encode()
-        parts = [bpe.inner[b] for b in word[:-1]] + [bpe.last[word[-1]]]
-        assert bpe.merge_long(parts) == bpe.encode_word(word)
+        word = np.array([ord(draw.choice("theandig")) for _ in range(40)])
+        parts = np.append(bpe.inner[word[:-1]], bpe.last[word[-1]])
+        assert bpe.merge_long(parts.tolist()) == bpe.merge(parts, np.zeros(40, int))[0].tolist()
 
 
 def test_fingerprints_link_at_three_bits():
