@@ -36,6 +36,11 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(F.json_object_keys(_col(text)).isNotNull() & whole, F.lit(False))
 
 
+def json_fields(text: Column | str) -> Column:
+    """The top-level fields of a JSON object as a map of variants, which keep JSON types."""
+    return F.from_json(_col(text), "map<string,variant>")
+
+
 def json_string_field(text: Column | str, field: str) -> Column:
     """True when the object in ``text`` holds ``field`` as a JSON string.
 

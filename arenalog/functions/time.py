@@ -24,6 +24,14 @@ def iso_instant(text: Column | str) -> Column:
     return F.try_to_timestamp(F.concat(base, F.lit("Z")), F.lit(_ISO_WITH_ZONE))
 
 
+def iso_text(instant: Column | str) -> Column:
+    """Event time text of an instant, in the session's time zone; no fraction if it is zero."""
+    c = _col(instant)
+    whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
+    return F.when(F.date_trunc("second", c) == c, whole).otherwise(
+        F.concat(whole, F.date_format(c, ".SSSSSS")))
+
+
 def text_date(text: Column | str) -> Column:
     """Date written in the first 10 characters (``yyyy-MM-dd``), null if not valid."""
     return F.try_to_date(F.substring(_col(text), 1, 10), "yyyy-MM-dd")

@@ -257,6 +257,10 @@ def run_malformed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _owned(spark, "malformed_events", checks.malformed_events(_events(spark, tables_dir)))
 
 
+def run_payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.payload_schema_drift(_events(spark, tables_dir, ["event_type", "payload"]))
+
+
 def run_quality_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = _src(spark, tables_dir)
     return checks.quality_breaches(src.ledger(), src.quality_limits())
@@ -317,6 +321,12 @@ def run_matches_with_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry.matches_with_kills(_src(spark, tables_dir).telemetry())
 
 
+def run_telemetry_to_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event envelopes of raw match telemetry, stored so that their new ids stay the same."""
+    found = telemetry.telemetry_to_envelopes(_src(spark, tables_dir).telemetry())
+    return _owned(spark, "telemetry_envelopes", found)
+
+
 # Fault injection ---------------------------------------------------------------------
 
 def run_inject_missing_ids(spark: SparkSession, tables_dir: str, rate: float = 0.03,
@@ -335,7 +345,8 @@ def run_inject_duplicates(spark: SparkSession, tables_dir: str, rate: float = 0.
 
 
 def run_shuffle_events(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
-    return faults.shuffle_rows(_src(spark, tables_dir).envelopes(), seed)
+    return faults.shuffle_rows(_src(spark, tables_dir).envelopes(), seed,
+                               ties=["kafka_partition", "kafka_offset", "ingestion_date"])
 
 
 # Records and files -------------------------------------------------------------------

@@ -11,17 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenalog.functions import is_json_object, unit_hash
+from arenalog.functions import is_json_object, json_fields, unit_hash
 
 
 def blank_json_keys(text: Column | str, keys: Sequence[str]) -> Column:
-    """Set every present top-level ``key`` of a flat JSON object to JSON null, keeping
-    all other text (other keys, spacing, number formats) exactly as it was."""
-    c = F.col(text) if isinstance(text, str) else text
-    names = "|".join(keys)
-    scalar = r'"(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+\-]*|true|false'
-    pattern = rf'("(?:{names})"\s*:\s*)(?:{scalar})'
-    return F.regexp_replace(c, pattern, "$1null")
+    """Set every present top-level ``key`` of a JSON object to JSON null. Other keys keep
+    their values and order, nested objects included; spacing may change."""
+    blanked = F.transform_values(json_fields(text), lambda key, value: F.when(
+        ~key.isin(*keys), value))
+    return F.to_json(blanked, {"ignoreNullFields": "false"})
 
 
 def null_out_ids(df: DataFrame, eligible: Column, id_keys: Sequence[str], rate: float,
@@ -38,6 +36,9 @@ def duplicate_rows(df: DataFrame, eligible: Column, rate: float, seed: int = 0)
     return df.unionByName(chosen)
 
 
-def shuffle_rows(df: DataFrame, seed: int = 0) -> DataFrame:
-    """Reorder rows by a hash of their contents and ``seed`` (range-partitioned sort)."""
-    return df.orderBy(unit_hash(*df.columns, seed=seed), *df.columns)
+def shuffle_rows(df: DataFrame, seed: int = 0, ties: Sequence[str] = ()) -> DataFrame:
+    """Reorder rows by a hash of their contents and ``seed`` (range-partitioned sort).
+
+    Should two different rows have the same hash, the columns in ``ties`` order them.
+    """
+    return df.orderBy(unit_hash(*df.columns, seed=seed), *ties)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalog import schemas as S
-from arenalog.functions import is_json_object, text_second
+from arenalog.functions import is_json_object, json_fields, text_second
 from arenalog.operators.ordered import with_halo
 
 # Ledger figures that alert limits may name.
@@ -93,3 +93,43 @@ def classify_items(pickups: DataFrame, catalog: DataFrame, default: str = "Ammo"
                            F.coalesce(F.col("_cat"), F.lit(default)).alias("category"))
                    .withColumn("agrees", F.coalesce(
                        F.col("reported_category") == F.col("category"), F.lit(False))))
+
+
+def payload_schema_drift(events: DataFrame) -> DataFrame:
+    """Payload fields by event type and JSON type, with the number of events that have them.
+
+    Typed tables null a field of the wrong type and skip undeclared ones; this shows both,
+    and declared fields that a payload lacks (type ``absent``). Payloads that are no JSON
+    object are left out. If an object repeats a name, its last value counts.
+    """
+    declared = F.create_map(*[part for name, schema in S.PAYLOADS.items() for part in (
+        F.lit(name), F.create_map(*[F.lit(x) for f in schema for x in (f.name, f.dataType.typeName())]))])
+    last = lambda fields, name: F.get(F.reverse(F.filter(F.map_entries(fields), lambda e: e["key"] == name)), F.lit(0))
+    names = F.array_distinct(F.concat(F.map_keys("fields"), F.map_keys("declared")))
+    found = (events.filter(F.col("event_type").isin(*S.EVENT_TYPES) & is_json_object("payload"))
+             .select("event_type", json_fields("payload").alias("fields"),
+                     # Variants do not tell 4.0 from 4; the text does.
+                     F.from_json("payload", "map<string,string>").alias("texts"),
+                     declared[F.col("event_type")].alias("declared"))
+             .select("event_type", "declared", F.explode(F.transform(names, lambda name: F.struct(
+                 name.alias("field"), last("fields", name).alias("entry"),
+                 last("texts", name)["value"].alias("text")))).alias("f"))
+             .select("event_type", "f.field", F.col("declared")[F.col("f.field")].alias("wanted"),
+                     F.col("f.entry").isNull().alias("absent"),
+                     F.schema_of_variant("f.entry.value").alias("kind"), "f.text"))
+    json_type = (F.when(F.col("absent"), "absent")
+                  .when(F.col("kind").isNull() | (F.col("kind") == "VOID"), "null")
+                  .when(F.col("kind") == "STRING", "string").when(F.col("kind") == "BOOLEAN", "boolean")
+                  .when(F.col("kind").startswith("OBJECT"), "object")
+                  .when(F.col("kind").startswith("ARRAY"), "array")
+                  .when(F.col("text").rlike(r"^-?\d+$"), "integer")
+                  .otherwise("number"))
+    fits = ((F.col("json_type") == "null")
+            | ((F.col("wanted") == "string") & (F.col("json_type") == "string"))
+            | (F.col("wanted").isin("integer", "double") & (F.col("json_type") == "integer"))
+            | ((F.col("wanted") == "double") & (F.col("json_type") == "number")))
+    status = (F.when(F.col("wanted").isNull(), "undeclared").when(F.col("json_type") == "absent", "missing")
+               .when(fits, "expected").otherwise("wrong_type"))
+    return (found.withColumn("json_type", json_type).groupBy("event_type", "field", "wanted", "json_type")
+                 .agg(F.count(F.lit(1)).alias("events"))
+                 .select("event_type", "field", "json_type", "events", status.alias("status")))
