@@ -10,9 +10,12 @@ from arenalog import schemas as S
 
 def test_tier_classifier_holdout(spark, sf001):
     out = jobs.run_tier_classifier(spark, sf001).cache()
-    rows = out.collect()
+    everyone = out.collect()
+    assert {r["predicted_tier"] for r in everyone} <= set(S.TIERS)
+    assert any(r["tier"] is None for r in everyone)
+    assert all(r["correct"] is None and not r["holdout"] for r in everyone if r["tier"] is None)
+    rows = [r for r in everyone if r["tier"]]
     assert rows and {r["tier"] for r in rows} <= set(S.TIERS)
-    assert {r["predicted_tier"] for r in rows} <= set(S.TIERS)
     held = [r for r in rows if r["holdout"]]
     assert 0.05 < len(held) / len(rows) < 0.4
     train = [r for r in rows if not r["holdout"]]
@@ -26,7 +29,7 @@ def test_tier_classifier_holdout(spark, sf001):
     assert 0.0 <= holdout_acc <= 1.0
     again = {r["account_id"]: r["predicted_tier"] for r in jobs.run_tier_classifier(spark, sf001)
              .collect()}
-    assert again == {r["account_id"]: r["predicted_tier"] for r in rows}
+    assert again == {r["account_id"]: r["predicted_tier"] for r in everyone}
 
 
 def test_cheater_scores_recomputed(spark, sf0001):
