@@ -40,9 +40,16 @@ def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
 
 
 def drain(query) -> int:
-    """Wait for an ``availableNow`` query and return the input rows it processed."""
-    query.awaitTermination()
-    return int(sum(p.get("numInputRows", 0) for p in query.recentProgress))
+    """Wait for an ``availableNow`` query and return the input rows it processed.
+
+    Spark keeps the progress of the last batches only, so it is gathered while they run.
+    """
+    rows: dict[int, int] = {}
+    done = False
+    while not done:
+        done = query.awaitTermination(1)
+        rows.update((p["batchId"], p["numInputRows"]) for p in query.recentProgress)
+    return sum(rows.values())
 
 
 def land_records(records: DataFrame, bronze_path: str, checkpoint: str,
