@@ -2,8 +2,10 @@
 
 Vectors are gathered in posting lists around cluster centres. One that lies between clusters
 stands in the lists of several. The centres form a graph of near neighbours that every task
-holds in memory and walks to find the lists next to a vector. A query looks into those lists
-whose centre is not much further away than the nearest one.
+holds in memory and walks to find the lists next to a vector. A query looks into the lists with
+the nearest centres. How many it takes depends on the table: a sample of the queries is compared
+with every vector, and the lists are as many as hold nearly all neighbours found that way. The
+nearest lists come first; from the others, only what beats their results is returned.
 
 The vectors are first given one more component that makes them equally long: among those, the
 largest inner product is the nearest. Scores come from the original vectors. Equal vectors are
@@ -30,10 +32,11 @@ ROWS_AT_ONCE = 128
 # A vector stands in up to so many lists, if their centres are at most so much further away.
 COPIES = 4
 COPY_RATIO = 1.25
-# A query looks into at least and at most so many lists, and up to this distance ratio.
+# A query looks into at least so many lists, and into as many as it takes to find this share of
+# the true neighbours of so many sampled queries.
 FEWEST_LISTS = 8
-SEARCHED_LISTS = 96
-SEARCH_RATIO = 1.25
+FOUND_SHARE = 0.99
+SAMPLED_QUERIES = 256
 
 
 class CentreGraph:
@@ -71,22 +74,16 @@ def level(rows: np.ndarray, longest: float) -> np.ndarray:
     return np.concatenate([rows, rest], axis=1) / longest
 
 
-def nearby_lists(vectors: DataFrame, graph: CentreGraph, longest: float | None, fewest: int, most: int,
-                 ratio: float) -> DataFrame:
-    """``vectors`` (node, vector, ...) repeated for each list close to them, as column ``list``.
-
-    Without ``longest``, the rows are queries.
-    """
+def posting_lists(vectors: DataFrame, graph: CentreGraph, longest: float) -> DataFrame:
+    """``vectors`` (node, vector, ...) repeated for each list that they stand in, as column ``list``."""
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                rows = matrix(part.column("vector"))
-                rows = np.pad(unit(rows), ((0, 0), (0, 1))) if longest is None else level(rows, longest)
-                lists, distance = shared.value.walk(rows, most)
-                close = (distance <= ratio * distance[:, :1]) | (np.arange(lists.shape[1]) < fewest)
+                lists, distance = shared.value.walk(level(matrix(part.column("vector")), longest), COPIES)
+                close = (distance <= COPY_RATIO * distance[:, :1]) | (np.arange(lists.shape[1]) < 1)
                 row, rank = np.nonzero(close & np.isfinite(distance))
                 yield part.take(pa.array(row)).append_column("list", pa.array(lists[row, rank].astype(np.int32)))
 
@@ -94,19 +91,86 @@ def nearby_lists(vectors: DataFrame, graph: CentreGraph, longest: float | None,
     return vectors.mapInArrow(place, f"{schema}, list int")
 
 
+def lists_by_nearness(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each query, all lists from the nearest centre to the furthest."""
+    return np.argsort(-(np.pad(unit(queries), ((0, 0), (0, 1))) @ centres.T), axis=1, kind="stable")
+
+
+def searched_lists(queries: DataFrame, centres: np.ndarray, skipped: int, count: int) -> DataFrame:
+    """``queries`` (node, vector, least) repeated for each of their ``count`` nearest lists but the
+    ``skipped`` first ones, as column ``list``."""
+    shared = queries.sparkSession.sparkContext.broadcast(centres)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                lists = lists_by_nearness(matrix(part.column("vector")), shared.value)[:, skipped:count]
+                row = np.repeat(np.arange(len(lists)), lists.shape[1])
+                yield part.take(pa.array(row)).append_column("list", pa.array(lists.ravel().astype(np.int32)))
+
+    return queries.mapInArrow(place, "node long, vector array<float>, least double, list int")
+
+
+def true_neighbours(distinct: DataFrame, node: np.ndarray, queries: np.ndarray, count: int) -> DataFrame:
+    """The ``count`` best vectors of ``distinct`` for each query, as (query, near); every one is compared.
+
+    ``query`` is the place in ``queries``, and ``node`` holds the queries' own vectors, which don't count.
+    """
+    shared = distinct.sparkSession.sparkContext.broadcast((node, queries))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, rows = shared.value
+        near, score = np.zeros((len(rows), 0), np.int64), np.zeros((len(rows), 0))
+        for batch in batches:
+            held = batch.column("node").to_numpy()
+            found = rows @ matrix(batch.column("vector")).T
+            found[own[:, None] == held] = -np.inf
+            near = np.concatenate([near, np.broadcast_to(held, found.shape)], axis=1)
+            score = np.concatenate([score, found], axis=1)
+            best = np.argsort(-score, axis=1, kind="stable")[:, :count]
+            near, score = np.take_along_axis(near, best, axis=1), np.take_along_axis(score, best, axis=1)
+        query, place = np.nonzero(np.isfinite(score))
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(near[query, place]), pa.array(score[query, place])],
+                                         ["query", "near", "score"])
+
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "near")
+    return (distinct.select("node", "vector").mapInArrow(compare, "query long, near long, score double")
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= count).select("query", "near"))
+
+
+def lists_needed(queries: DataFrame, distinct: DataFrame, held: DataFrame, centres: np.ndarray, count: int) -> int:
+    """In how many lists a query has to look, measured on a sample of ``queries`` (node, vector)."""
+    drawn = queries.orderBy(F.xxhash64("vector"), "node").limit(SAMPLED_QUERIES).toArrow()
+    if len(centres) <= FEWEST_LISTS or not len(drawn):
+        return FEWEST_LISTS
+    rows = matrix(drawn.column("vector"))
+    # The place of every list in each query's order.
+    turn = np.argsort(lists_by_nearness(rows, centres), axis=1)
+    pairs = (true_neighbours(distinct, drawn.column("node").to_numpy(), rows, count)
+             .join(held.select(F.col("node").alias("near"), "list"), "near")
+             .groupBy("query", "near").agg(F.collect_list("list").alias("lists")).collect())
+    needed = np.sort([turn[r["query"], r["lists"]].min() + 1 for r in pairs])
+    return max(FEWEST_LISTS, int(needed[int(np.ceil(FOUND_SHARE * len(needed))) - 1]))
+
+
 def best_in_list(count: int):
-    """For a block of a list: each query's ``count`` best vectors, smaller ids first among equals."""
+    """For a block of a list: each query's ``count`` best vectors, smaller ids first among equals.
+
+    Vectors that score below the query's ``least`` are left out.
+    """
     def search(table: pa.Table) -> pa.Table:
         rows = table.combine_chunks()
         asked = rows.column("asked").to_numpy()
         vectors, node, first = (matrix(rows.column("vector")), rows.column("node").to_numpy(), rows.column("first").to_numpy())
+        floor = rows.column("least").to_numpy(zero_copy_only=False)
         queries, held = np.flatnonzero(asked), np.flatnonzero(~asked)
         found = []
         for at in range(0, len(queries) if len(held) else 0, ROWS_AT_ONCE):
             part = queries[at:at + ROWS_AT_ONCE]
             scores = vectors[part] @ vectors[held].T
             enough = min(count, len(held))
-            least = np.partition(scores, len(held) - enough, axis=1)[:, len(held) - enough]
+            least = np.maximum(np.partition(scores, len(held) - enough, axis=1)[:, len(held) - enough], floor[part])
             for query, score, limit in zip(part, scores, least):
                 good = np.flatnonzero(score >= limit)
                 good = good[np.lexsort((first[held[good]], -score[good]))[:enough]]
@@ -118,6 +182,19 @@ def best_in_list(count: int):
     return search
 
 
+def search_lists(held: DataFrame, blocks: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """The best vectors of the lists that each query of ``wanted`` looks into, as (query, near, first, score)."""
+    columns = ["list", "block", "node", "vector", "first", "least"]
+    none = lambda kind: F.lit(None).cast(kind)
+    dealt = (held.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("least", none("double")).select(*columns, F.lit(False).alias("asked"))
+             .union(wanted.withColumn("first", none("long")).join(blocks, "list")
+                    .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                    .select(*columns, F.lit(True))))
+    return (dealt.groupBy("list", "block").applyInArrow(best_in_list(count), "query long, near long, first long, score double")
+            .groupBy("query", "near", "first").agg(F.max("score").alias("score")))
+
+
 def search_vectors(vectors: DataFrame, asked, count: int) -> DataFrame:
     """The ``count`` nearest rows found for each row of ``vectors`` (vec_id, embedding) that
     ``asked`` holds for, as query_id, rank, vec_id and score; ties go to the smaller vec_id.
@@ -143,19 +220,23 @@ def search_vectors(vectors: DataFrame, asked, count: int) -> DataFrame:
     lists = min(MOST_LISTS, max(1, distinct.count() // LIST_VECTORS))
     graph = CentreGraph(fit_centres(level(drawn, longest), lists))
 
-    held = saved(nearby_lists(distinct.select("node", "vector", F.col("ids")[0].alias("first")), graph, longest,
-                              1, COPIES, COPY_RATIO), "posting_lists")
+    held = saved(posting_lists(distinct.select("node", "vector", F.col("ids")[0].alias("first")), graph, longest),
+                 "posting_lists")
     blocks = held.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    wanted = nearby_lists(queries.select("node", "vector").dropDuplicates(["node"]), graph, None,
-                          FEWEST_LISTS, SEARCHED_LISTS, SEARCH_RATIO)
-    columns = ["list", "block", "node", "vector", "first"]
-    dealt = (held.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .select(*columns, F.lit(False).alias("asked"))
-             .union(wanted.withColumn("first", F.lit(None).cast("long")).join(blocks, "list")
-                    .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                    .select(*columns, F.lit(True))))
-    found = (dealt.groupBy("list", "block").applyInArrow(best_in_list(count + 1), "query long, near long, first long, score double")
-             .groupBy("query", "near", "first").agg(F.max("score").alias("score")))
+    searched = queries.select("node", "vector").dropDuplicates(["node"])
+    lists = lists_needed(searched, distinct, held, graph.centres, count)
+    everything = searched.withColumn("least", F.lit(float("-inf")))
+    found = saved(search_lists(held, blocks, searched_lists(everything, graph.centres, 0, FEWEST_LISTS), count + 1),
+                  "near_lists")
+    if lists > FEWEST_LISTS:
+        by_score = Window.partitionBy("query").orderBy(F.desc("score"))
+        # Products of the same vectors can differ in their last digits.
+        least = (found.withColumn("place", F.row_number().over(by_score)).where(F.col("place") == count + 1)
+                 .select(F.col("query").alias("node"), (F.col("score") - F.abs("score") * 1e-9).alias("least")))
+        further = searched.join(least, "node", "left").select(
+            "node", "vector", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
+        found = (found.union(search_lists(held, blocks, searched_lists(further, graph.centres, FEWEST_LISTS, lists), count + 1))
+                 .groupBy("query", "near", "first").agg(F.max("score").alias("score")))
     # A vector among the best is there with its smallest id, so further vectors can't matter.
     best_vectors = Window.partitionBy("query").orderBy(F.desc("score"), "first")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")

@@ -53,3 +53,14 @@ def test_urls(spark):
     assert found[3] == found[4] == ("", "", None, "allow")
     assert found[5] == ("bad.example.net", "", None, "block")  # it links to a blocked host
     assert urls.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_nearest_in_many_lists_without_clusters(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_VECTORS", 8)
+    rows = np.random.default_rng(7).normal(size=(6000, 32)).astype(np.float32)
+    table = spark.createDataFrame([(i, r.tolist(), 0) for i, r in enumerate(rows)], SCHEMA)
+    found = nearest.search_vectors(table, F.col("vec_id") % 20 == 0, 10).collect()
+    score = rows[::20].astype(float) @ rows.astype(float).T
+    score[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    best = {(20 * q, int(v)) for q, row in enumerate(score) for v in np.argsort(-row)[:10]}
+    assert len(best & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.97 * len(best)
