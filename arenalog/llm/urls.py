@@ -22,10 +22,13 @@ RULES = (
     ("com", "/de/", "block"),
 )
 
-# The share of a host's rank that its links pass on; after so many rounds, what is still
-# on its way is about a thousandth.
+# The share of a host's rank that its links pass on.
 DAMPING = 0.5
-ROUNDS = 10
+# Ranks spread until no host's own changes by more than this share of it.
+SETTLED = 1e-6
+
+# Under country domains, names like co.uk or com.au are open to everyone and belong to no one.
+OPEN_DOMAIN = r"^(ac|co|com|edu|gob|gov|go|mil|ne|net|nom|or|org|sch)\.[a-z]{2}$"
 
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -52,14 +55,21 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colum
 def host_edges(pages: DataFrame) -> DataFrame:
     """Distinct edges between hosts (source, target), from ``pages`` (host, html).
 
-    Absolute links count, and a host counts as linking to the domain it is part of. Links
-    within a host say nothing about others.
+    Absolute links count, and a host counts as linking to the domain it is part of, which does
+    the same, up to the name that someone registered. Links within a host say nothing about others.
     """
     linked = pages.select("host", F.explode(F.array_distinct(
         F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))).alias("target"))
-    parent = pages.select("host", F.regexp_extract("host", r"^[^.]+\.(.+\..+\..+)$", 1).alias("target")).distinct()
-    return (linked.select("host", lower_ascii(F.col("target")).alias("target")).union(parent)
-            .where("host != '' and target != '' and host != target")
+    links = linked.select("host", lower_ascii(F.col("target")).alias("target")).distinct()
+    hosts = pages.select("host").union(links.select("target")).distinct()
+    # Addresses made of numbers have no domain.
+    labels = hosts.where(~F.col("host").rlike(r"\.[0-9]+(:[0-9]*)?$")).select(F.split("host", r"\.").alias("labels"))
+    name = lambda start: F.array_join(F.slice("labels", start, F.size("labels")), ".")
+    parents = (labels.where(F.size("labels") > 2)
+               .select("labels", F.explode(F.sequence(F.lit(1), F.size("labels") - 2)).alias("start"))
+               .select(name(F.col("start")).alias("host"), name(F.col("start") + 1).alias("target"))
+               .where(~F.regexp_replace("target", ":.*", "").rlike(OPEN_DOMAIN)))
+    return (links.union(parents).where("host != '' and target != '' and host != target")
             .select(F.col("host").alias("source"), "target").distinct())
 
 
@@ -70,13 +80,19 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     degree = edges.groupBy("kind", "source").agg(F.count("*").alias("links"))
     passed = saved(edges.join(degree, ["kind", "source"]).withColumnRenamed("source", "host"), "host_links")
-    start = saved(seeds.select("kind", "host", (F.col("share") * (1 - DAMPING)).alias("rank")), "host_seeds")
+    none = F.lit(0.0)
+    start = saved(seeds.select("kind", "host", (F.col("share") * (1 - DAMPING)).alias("rank"), none.alias("before")),
+                  "host_seeds")
     ranks = start
-    for _ in range(ROUNDS):
+    # A host that is reached for the first time has changed, so ranks get as far as links do.
+    while not ranks.where(F.abs(F.col("rank") - F.col("before")) > SETTLED * F.col("rank")).isEmpty():
         moved = passed.join(ranks, ["kind", "host"]).select(
-            "kind", F.col("target").alias("host"), (F.col("rank") * DAMPING / F.col("links")).alias("rank"))
-        ranks = saved(moved.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "host_ranks")
-    return ranks
+            "kind", F.col("target").alias("host"), (F.col("rank") * DAMPING / F.col("links")).alias("rank"),
+            none.alias("before"))
+        held = ranks.select("kind", "host", none, "rank")
+        ranks = saved(moved.union(start).union(held).groupBy("kind", "host")
+                      .agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")), "host_ranks")
+    return ranks.drop("before")
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:

@@ -64,3 +64,18 @@ def test_nearest_in_many_lists_without_clusters(spark, monkeypatch):
     score[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
     best = {(20 * q, int(v)) for q, row in enumerate(score) for v in np.argsort(-row)[:10]}
     assert len(best & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.97 * len(best)
+
+
+def test_hosts_link_up_to_the_registered_domain(spark):
+    pages = spark.createDataFrame([("www.site.com", ""), ("a.b.shop.co.uk", "<a href='//m.far.net/'>"), ("10.0.0.1", "")],
+                                  "host string, html string")
+    assert {tuple(r) for r in urls.host_edges(pages).collect()} == {
+        ("www.site.com", "site.com"), ("a.b.shop.co.uk", "b.shop.co.uk"), ("b.shop.co.uk", "shop.co.uk"),
+        ("a.b.shop.co.uk", "m.far.net"), ("m.far.net", "far.net")}
+
+
+def test_distrust_reaches_hosts_far_from_every_rule(spark):
+    chain = [(i, f"http://h{i}.net/", f"<a href='http://h{i + 1}.net/'>") for i in range(14)]
+    pages = spark.createDataFrame([*chain, (14, "http://h14.net/", "")], "page_id long, url string, html string")
+    found = urls.judge_urls(pages, rules=(("h14.net", "/", "block"),)).collect()
+    assert [r["verdict"] for r in found] == ["block"] * 15
