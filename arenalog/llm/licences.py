@@ -53,9 +53,13 @@ NOTICES = [
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial license",
      "creative commons attribution noncommercial"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike license",
+     "creative commons attribution sharealike"),
     ("cc-by", "licensed under a creative commons attribution license",
      "creative commons attribution license"),
-    ("proprietary", "copyright all rights reserved", "all rights reserved"),
+    ("cc-by", "licensed under a creative commons attribution 4 0 international license",
+     "creative commons attribution 4 0"),
+    ("proprietary", "all rights reserved", "all rights reserved"),
 ]
 
 # A notice needs this share of its words' weight in place, and is looked up by so many words.

@@ -33,6 +33,38 @@ def test_licences(docs, no_docs):
     assert licences.scan_licences(no_docs).count() == 0
 
 
+# Usual wordings of licence notices, amid text made up for the test.
+NOTICES = [
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal"),
+    ("mit", "Released under the MIT License."), ("mit", "This project is licensed under the MIT license."),
+    ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\")"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided"),
+    ("gpl", "This work is licensed under the GNU General Public License."),
+    ("gpl", "This program is licensed under the GNU General Public License v3."),
+    ("gpl", "Frob is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published"),
+    ("lgpl", "Licensed under the GNU Lesser General Public License."),
+    ("lgpl", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-sa", "licensed under CC BY-SA 4.0"), ("cc-by-sa", "Licensed under CC BY-SA 3.0"),
+    ("cc-by-sa", "available under the Creative Commons Attribution-ShareAlike License"),
+    ("cc-by", "licensed under a Creative Commons Attribution License"),
+    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("proprietary", "All rights reserved."), ("proprietary", "Copyright 2020 Name. All rights reserved."),
+    ("proprietary", "Copyright all rights reserved"),
+]
+
+
+def test_notices_where_their_common_words_are_frequent():
+    common = "a all and any are by can copy code form forms free in is it of or program public source terms this to " \
+             "the under use with without work 0 2 4 v".encode().split()
+    index = licences.LicenceIndex({w: 9000 for w in common}, 10000)
+    missed = [text for label, text in NOTICES if label not in index.scan(f"Some words. {text} More.".encode())[5].split(",")]
+    assert missed == []
+
+
 def test_encoding_equals_the_library(docs, no_docs, spark, tmp_path):
     vocabulary = word_bpe.read_vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_str(vocabulary)
