@@ -32,8 +32,14 @@ PASS_ANCHORS = 16 * TREE_ANCHORS
 COMPARED_ROWS = 2048
 # An anchor's scores are computed for all rows of a batch if more than this share needs them.
 DENSE = 1 / 16
-# Up to this product of norms, sums of integers are exact in double precision.
+# Up to this product of norms, sums of integers are exact in double precision. Beyond it, they take
+# extended precision, which is slower.
 EXACT = float(1 << 53)
+# Longer vectors could have scores beyond 64 bits.
+LONGEST = float(1 << 31)
+NO_ID = (1 << 63) - 1
+# Vectors are spread over tasks of about so many.
+TASK_ROWS = 100_000
 
 FOUND = "anchor long, positive int, row long, vec_id long, score long"
 MINED = ("anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long")
@@ -97,10 +103,10 @@ def bounded_scores(tree: Tree, vectors: np.ndarray, low: np.ndarray, high: np.nd
 class Best:
     """The best rows found so far for each of a number of searches: highest score, then smallest id."""
 
-    def __init__(self, searches: int, size: int):
+    def __init__(self, searches: int, size: int, dtype: np.dtype):
         self.size = size
         self.found = [np.zeros((3, 0), np.int64)] * searches
-        self.least = np.full(searches, -np.inf)
+        self.least = np.full(searches, -np.inf, dtype)
 
     def add(self, search: int, scores: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
         all_ = np.concatenate([self.found[search], np.stack([scores.astype(np.int64), ids, rows])], axis=1)
@@ -121,7 +127,7 @@ def search_rows(vectors: DataFrame, trees: list[Tree], windows: list[np.ndarray]
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees, windows = shared.value
         ranges = windows or [np.broadcast_to([-np.inf, np.inf], (len(t.rows), 1, 2)) for t in trees]
-        bests = [Best(r.shape[0] * r.shape[1], size) for r in ranges]
+        bests = [Best(r.shape[0] * r.shape[1], size, trees[0].vectors.dtype) for r in ranges]
         for batch in (b.slice(at, COMPARED_ROWS) for b in batches for at in range(0, len(b), COMPARED_ROWS)):
             rows, ids, labels = (batch[name].to_numpy() for name in ("row", "vec_id", "label"))
             compared = batch["vector"].flatten().to_numpy().reshape(len(batch), -1).astype(trees[0].vectors.dtype)
@@ -159,7 +165,7 @@ def score_windows(trees: list[Tree], positives: pa.Table) -> list[np.ndarray]:
         scores[anchor, rank] = score
     windows = []
     for tree in trees:
-        window = np.broadcast_to([np.inf, -np.inf], (len(tree.rows), POSITIVES, 2)).copy()
+        window = np.full((len(tree.rows), POSITIVES, 2), [np.inf, -np.inf], tree.vectors.dtype)
         for at, row in enumerate(tree.rows.tolist()):
             for rank in range(POSITIVES):
                 if (score := scores.get((row, rank + 1))) is not None:
@@ -168,12 +174,17 @@ def score_windows(trees: list[Tree], positives: pa.Table) -> list[np.ndarray]:
     return windows
 
 
-def whole_vectors(vectors: DataFrame) -> DataFrame:
+def whole_vectors(vectors: DataFrame, is_anchor: Column) -> DataFrame:
     """The rows of ``vectors`` that take part, each with its own ``row``, and components as integers."""
     finite = lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)) & ~F.isnan(x)
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
-    return (vectors.where(F.col("label").isNotNull() & F.coalesce(F.forall("embedding", finite), F.lit(False)))
-            .select("vec_id", F.col("label").cast("long").alias("label"), whole.alias("vector"), "is_anchor")
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x) < LONGEST, F.floor(x.cast("double") * SCALE)).cast("double"))
+    usable = F.col("label").isNotNull() & F.coalesce(F.forall("embedding", finite), F.lit(False))
+    tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, vectors.count() // TASK_ROWS)
+    return (vectors.where(usable)
+            .select(F.coalesce("vec_id", F.lit(NO_ID)).cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"),
+                    whole.alias("vector"), is_anchor.alias("is_anchor"))
+            .withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))
+            .where(F.col("norm") < LONGEST).repartition(tasks)
             .withColumn("row", F.monotonically_increasing_id()))
 
 
@@ -185,15 +196,15 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column) -> DataFrame:
     them gets the highest-scoring rows of other labels within ``LOWEST`` to ``HIGHEST`` percent of its
     own score. Ties go to smaller ids.
 
-    Rows with a null label or vector, or a null or non-finite component, take no part. Vectors are
-    compared with others of their length only. Rows with a repeated id count as rows of their own. An
-    anchor without positives, and a positive without negatives, give no rows.
+    Rows with a null label or vector, or a null or non-finite component, take no part, nor do vectors
+    so long that their scores could pass 64 bits. Vectors are compared with others of the same number
+    of components only. Rows with a repeated id count as rows of their own; a null id comes last in
+    ties. An anchor without positives, and a positive without negatives, give no rows.
     """
     spark = vectors.sparkSession
-    stored = saved(whole_vectors(vectors.withColumn("is_anchor", F.coalesce(is_anchor, F.lit(False)))), "whole_vectors")
-    longest = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    stored = saved(whole_vectors(vectors, F.coalesce(is_anchor, F.lit(False))), "whole_vectors")
     groups = (stored.groupBy(F.size("vector").alias("length"))
-              .agg(F.count_if("is_anchor").alias("anchors"), F.max(longest).alias("norm")).where("anchors > 0"))
+              .agg(F.count_if("is_anchor").alias("anchors"), F.max("norm").alias("norm")).where("anchors > 0"))
     path = new_run_dir(spark, "hard_negatives")
     spark.createDataFrame([], MINED).write.parquet(f"{path}/part=0")
     part = 0
@@ -204,7 +215,9 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column) -> DataFrame:
             part += 1
             chosen = alike.where("is_anchor").where(F.pmod(F.xxhash64("row"), F.lit(passes)) == turn)
             negatives_of(alike, chosen, norm).write.parquet(f"{path}/part={part}")
-    return spark.read.schema(MINED).parquet(path)
+    id_ = lambda name: F.nullif(F.col(name), F.lit(NO_ID)).alias(name)
+    return spark.read.schema(MINED).parquet(path).select(
+        id_("anchor_id"), id_("positive_id"), "rank", id_("negative_id"), "positive_score", "negative_score")
 
 
 def negatives_of(vectors: DataFrame, anchors: DataFrame, norm: float) -> DataFrame:
