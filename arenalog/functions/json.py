@@ -4,15 +4,19 @@
 a payload that is not a JSON object yields nulls in every field, a field of the wrong JSON
 type is nulled on its own (a number sent as text is null in a double field, ``4.0`` is null
 in an int field), and extra fields are ignored. One ``from_json`` per row feeds all fields.
-On its own the parser stops at the object's end, so texts are parsed inside an enclosing
-value: anything after the object then makes the whole text malformed.
+On its own the parser stops at the object's end, so each text is parsed as the first item of
+an array with an item of its own behind it: a text that isn't exactly one value then leaves
+the array malformed or with another number of items.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+
+# Field of the item that follows a parsed text.
+END = "end_of_text"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,9 +28,10 @@ def parse_object(text: Column | str, schema: StructType) -> Column:
 
     Numbers must be JSON numbers: the text "NaN" is none.
     """
-    shape = ArrayType(StructType([StructField("value", schema)]))
-    enclosed = F.concat(F.lit('[{"value":'), _col(text), F.lit("}]"))
-    return F.from_json(enclosed, shape, {"allowNonNumericNumbers": "false"})[0]["value"]
+    shape = ArrayType(StructType([*schema.fields, StructField(END, BooleanType())]))
+    enclosed = F.concat(F.lit("["), _col(text), F.lit(f',{{"{END}":true}}]'))
+    items = F.from_json(enclosed, shape, {"allowNonNumericNumbers": "false"})
+    return F.when((F.size(items) == 2) & items[1][END], items[0]).dropFields(END)
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -3,11 +3,14 @@ source tables (``<name>.parquet`` per table) and returning the job's result Data
 
 Jobs that own a table write it under a fresh folder in the session's shared checkpoint
 root and return the table as stored; the others return a lazy DataFrame for the caller
-to write or inspect.
+to write or inspect. The scheduled jobs (ingest, refreshes, the quality ledger) take a
+``lake_dir``: runs that name the same folder replace its Silver and Gold tables, add to its
+ledger, and land only topic messages that no earlier run has landed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +18,8 @@ from pyspark.sql import functions as F
 
 from arenalog import schemas as S
 from arenalog.operators import faults, sampling
-from arenalog.plans import (analytics, checks, gold, models, profiles, refresh, silver,
-                            telemetry)
+from arenalog.plans import (analytics, checks, gold, incremental_gold, models, profiles, pseudonyms,
+                            refresh, silver, telemetry)
 from arenalog.session import ensure_utc, new_run_dir
 from arenalog.sources import files, records
 from arenalog.sources.tables import Lake, SourceTables, table_path
@@ -38,12 +41,31 @@ def _owned(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
     return refresh.write_and_read(spark, df, path)
 
 
-def _silver_lake(spark: SparkSession, tables_dir: str, job: str) -> Lake:
-    """A lake whose Silver tables were just rebuilt from the source tables."""
-    src = _src(spark, tables_dir)
-    lake = Lake(spark, new_run_dir(spark, job))
-    refresh.silver_refresh(spark, lake, src.envelopes(), src.snapshots())
-    return lake
+def _lake(spark: SparkSession, job: str, lake_dir: str | None) -> Lake:
+    return Lake(spark, lake_dir or new_run_dir(spark, job))
+
+
+def _land(spark: SparkSession, tables_dir: str, lake: Lake, run_date, servers: str | None = None,
+          topic: str | None = None) -> int:
+    """Land new topic messages in the lake's Bronze: from a broker if one is named, otherwise
+    from the table of broker records.
+
+    ``run_date`` defaults to the date of the newest record of that table, so that a replay lands
+    the same rows, and to today's date without any record.
+    """
+    ensure_utc(spark)
+    if servers:
+        stream = records.topic_stream(spark, servers, topic)
+    else:
+        stream = ingest.file_stream(spark, table_path(tables_dir, "broker_records"), S.TOPIC_RECORD)
+        run_date = run_date or _broker_date(_src(spark, tables_dir).broker_records())
+    return ingest.land_records(stream, lake.path("bronze", "landed"), lake.path("bronze", "_checkpoint"),
+                               str(run_date or dt.datetime.now(dt.timezone.utc).date()))
+
+
+def _bronze(spark: SparkSession, tables_dir: str, lake: Lake) -> DataFrame:
+    """The landed history together with what runs on this lake have landed."""
+    return _src(spark, tables_dir).envelopes().unionByName(lake.stored("bronze", "landed", S.BRONZE))
 
 
 # Silver ------------------------------------------------------------------------------
@@ -77,23 +99,29 @@ def run_player_profile_scd(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _owned(spark, "player_profile_scd", silver.player_profile_scd(snaps))
 
 
-def run_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger row for a run over all landed history, appended to a ledger table."""
-    bronze = _src(spark, tables_dir).envelopes()
+def run_quality_metrics(spark: SparkSession, tables_dir: str, run_ts=None,
+                        lake_dir: str | None = None) -> DataFrame:
+    """The ledger row for a run over all landed history, appended to the lake's ledger.
+
+    ``run_ts`` defaults to the newest broker time in Bronze."""
+    lake = _lake(spark, "quality_metrics", lake_dir)
+    bronze = _bronze(spark, tables_dir, lake)
     events = silver.deduplicated_events(bronze)
     row = silver.quality_figures(bronze, events, silver.silver_matches(events),
-                                 refresh.default_run_ts(bronze))
-    path = posixpath.join(new_run_dir(spark, "quality_ledger"), "quality_ledger")
-    refresh.write_counted(row, path, "append")
-    return spark.read.parquet(path)
+                                 run_ts or refresh.default_run_ts(bronze)).first()
+    ledger_row = spark.createDataFrame([row], S.QUALITY_ROW)
+    lake.append(ledger_row, refresh.SILVER, "quality_ledger")
+    return ledger_row
 
 
-def run_silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the Silver tables in a fresh lake folder and return the appended ledger row
-    (stamped with the newest broker time in Bronze)."""
-    src = _src(spark, tables_dir)
-    lake = Lake(spark, new_run_dir(spark, "silver_refresh"))
-    ledger_row, _ = refresh.silver_refresh(spark, lake, src.envelopes(), src.snapshots())
+def run_silver_refresh(spark: SparkSession, tables_dir: str, run_ts=None,
+                       lake_dir: str | None = None) -> DataFrame:
+    """Rebuild the lake's Silver tables and return the appended ledger row.
+
+    ``run_ts`` defaults to the newest broker time in Bronze."""
+    lake = _lake(spark, "silver_refresh", lake_dir)
+    ledger_row, _ = refresh.silver_refresh(spark, lake, _bronze(spark, tables_dir, lake),
+                                           _src(spark, tables_dir).snapshots(), run_ts)
     return ledger_row
 
 
@@ -121,10 +149,14 @@ def run_weapon_kill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.weapon_kill_counts(silver.silver_kills(_events(spark, tables_dir)))
 
 
-def run_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild Silver, then Gold from the stored Silver tables; one row per Gold table with
-    the rows written."""
-    lake = _silver_lake(spark, tables_dir, "gold_refresh")
+def run_gold_refresh(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Rebuild Gold from the lake's Silver tables; one row per Gold table with the rows written.
+
+    Without ``lake_dir`` there is no Silver yet, so it is built first."""
+    lake = _lake(spark, "gold_refresh", lake_dir)
+    if not lake_dir:
+        src = _src(spark, tables_dir)
+        refresh.silver_refresh(spark, lake, src.envelopes(), src.snapshots())
     report, _ = refresh.gold_refresh(lake)
     return report
 
@@ -210,6 +242,11 @@ def run_actions_after_death(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.actions_after_death(*_facts(spark, tables_dir))
 
 
+def run_kill_assists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = _events(spark, tables_dir)
+    return analytics.kill_assists(silver.silver_kills(events), silver.silver_damages(events))
+
+
 def run_events_outside_match_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _events(spark, tables_dir)
     return analytics.events_outside_match_window(events, silver.silver_matches(events))
@@ -270,6 +307,11 @@ def run_ledger_loss_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.ledger_loss_trend(_src(spark, tables_dir).ledger())
 
 
+def run_quality_ledger_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger that a run after every landing day would have written, stored as a table."""
+    return _owned(spark, "quality_ledger_backfill", checks.ledger_backfill(_src(spark, tables_dir).envelopes()))
+
+
 def run_snapshot_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.snapshot_issues(_src(spark, tables_dir).snapshots())
 
@@ -356,9 +398,19 @@ def run_quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFram
     return _owned(spark, "quarantine", bad)
 
 
-def run_publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The messages a replay would send; ``records.publish`` writes them to a topic."""
-    return records.encode_records(_src(spark, tables_dir).envelopes())
+def run_publish_events(spark: SparkSession, tables_dir: str, servers: str | None = None,
+                       topic: str | None = None) -> DataFrame:
+    """The messages of a replay, sent to ``topic`` if the broker's ``servers`` are named."""
+    messages = records.encode_records(_src(spark, tables_dir).envelopes())
+    if servers:
+        records.publish(messages, servers, topic)
+    return messages
+
+
+def run_pseudonymized_events(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Bronze for use outside the team, stored as a table."""
+    return _owned(spark, "pseudonymized_events",
+                  pseudonyms.pseudonymized_events(_src(spark, tables_dir).envelopes(), secret))
 
 
 def run_envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,44 +431,53 @@ def _broker_date(records_df: DataFrame):
     return (row["m"].date() if row and row["m"] else None)
 
 
-def run_bronze_ingest(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    """Land all broker records as Bronze through the stream, then return what landed.
-
-    ``run_date`` defaults to the date of the newest broker record, so a replay of the same
-    topic lands the same rows.
-    """
-    src = _src(spark, tables_dir)
-    run_date = run_date or _broker_date(src.broker_records())
-    run = new_run_dir(spark, "bronze_ingest")
-    bronze_path = posixpath.join(run, "bronze")
-    stream = ingest.file_stream(spark, table_path(tables_dir, "broker_records"), S.TOPIC_RECORD)
-    ingest.land_records(stream, bronze_path, posixpath.join(run, "_checkpoint"),
-                        str(run_date))
-    return spark.read.parquet(bronze_path).select(*S.BRONZE_COLUMNS)
+def run_bronze_ingest(spark: SparkSession, tables_dir: str, run_date=None, lake_dir: str | None = None,
+                      servers: str | None = None, topic: str | None = None) -> DataFrame:
+    """Land all new topic messages in the lake's Bronze, then return everything landed there."""
+    lake = _lake(spark, "bronze_ingest", lake_dir)
+    _land(spark, tables_dir, lake, run_date, servers, topic)
+    return lake.stored("bronze", "landed", S.BRONZE)
 
 
-def run_full_refresh(spark: SparkSession, tables_dir: str, run_date=None,
-                     run_ts=None) -> DataFrame:
+def run_full_refresh(spark: SparkSession, tables_dir: str, run_date=None, run_ts=None,
+                     lake_dir: str | None = None, servers: str | None = None,
+                     topic: str | None = None) -> DataFrame:
     """Topic messages to Gold in one scheduled run: land, rebuild Silver, rebuild Gold.
 
-    Bronze history is the landed ``match_envelopes`` table; this run's landings go to the
-    stream sink folder beside it, and Silver reads both.
+    Bronze history is the landed ``match_envelopes`` table; landings go to the stream sink
+    folder in the lake, and Silver reads both.
     """
-    src = _src(spark, tables_dir)
-    run_date = run_date or _broker_date(src.broker_records())
-    lake = Lake(spark, new_run_dir(spark, "full_refresh"))
-    stream = ingest.file_stream(spark, table_path(tables_dir, "broker_records"), S.TOPIC_RECORD)
-    landed = ingest.land_records(stream, lake.path("bronze", "landed"),
-                                 lake.path("bronze", "_checkpoint"), str(run_date))
-    bronze = src.envelopes().unionByName(
-        spark.read.parquet(lake.path("bronze", "landed")).select(*S.BRONZE_COLUMNS))
-    _, silver_rows = refresh.silver_refresh(spark, lake, bronze, src.snapshots(), run_ts)
+    lake = _lake(spark, "full_refresh", lake_dir)
+    landed = _land(spark, tables_dir, lake, run_date, servers, topic)
+    _, silver_rows = refresh.silver_refresh(spark, lake, _bronze(spark, tables_dir, lake),
+                                            _src(spark, tables_dir).snapshots(), run_ts)
     _, gold_rows = refresh.gold_refresh(lake)
     stages = [("bronze", landed), ("silver", sum(silver_rows.values()) + 1),
               ("gold", sum(gold_rows.values()))]
     return spark.createDataFrame(stages, "stage string, rows_written bigint")
 
 
+def run_incremental_gold_refresh(spark: SparkSession, tables_dir: str, run_date=None,
+                                 lake_dir: str | None = None, servers: str | None = None,
+                                 topic: str | None = None) -> DataFrame:
+    """Land new topic messages and update the stored Gold tables by what they change.
+
+    Returns the matches whose summary is new or changed. The first run on a lake builds Gold from
+    the landed ``match_envelopes`` before it lands anything.
+    """
+    lake = _lake(spark, "incremental_gold_refresh", lake_dir)
+    store = incremental_gold.GoldStore(spark, lake.path("gold", "incremental"))
+    history = silver.player_profile_scd(_src(spark, tables_dir).snapshots())
+    if store.newest() is None:
+        incremental_gold.update_gold(store, _src(spark, tables_dir).envelopes(), history, 0)
+    before = store.newest()
+    _land(spark, tables_dir, lake, run_date, servers, topic)
+    if ingest.is_folder(spark, lake.path("bronze", "landed")):
+        landed = ingest.file_stream(spark, lake.path("bronze", "landed"), S.BRONZE)
+        incremental_gold.follow_bronze(store, landed, history, lake.path("gold", "_checkpoint"))
+    return incremental_gold.changed_matches(store, before)
+
+
 def _envelope_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     return ingest.file_stream(spark, table_path(tables_dir, "match_envelopes"), S.BRONZE)
@@ -497,6 +558,11 @@ def run_kill_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.kill_graph_rank(silver.silver_kills(_events(spark, tables_dir)))
 
 
+def run_kill_graph_rank_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.kill_graph_rank_by_season(silver.silver_kills(_events(spark, tables_dir)),
+                                            _src(spark, tables_dir).snapshots())
+
+
 def run_coplay_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.coplay_components(*_facts(spark, tables_dir))
 

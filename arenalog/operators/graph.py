@@ -11,64 +11,83 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 5
 
 
-def _cut(df: DataFrame, i: int, previous: DataFrame | None) -> DataFrame:
-    """Materialise one round: a reliable checkpoint every few rounds, a cache otherwise;
-    the previous round's cache is released once the new round is computed."""
-    out = df.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else df.cache()
-    if previous is not None:
-        previous.unpersist()
-    return out
+def _cut(df: DataFrame, i: int) -> DataFrame:
+    """Materialise one round: a reliable checkpoint every few rounds, a cache otherwise. The
+    previous round's cache may go once an action has filled this one."""
+    return df.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else df.cache()
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
              damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; returns (node, rank).
 
-    ``r(v) = (1-d)/N + d * (sum over edges u->v of r(u) w(u,v) / W(u) + D/N)`` where ``D`` is
-    the rank held by nodes without outgoing edges. Iterates until the summed absolute
-    change falls below ``tol``. Parallel edges add their weights.
+    See :func:`pagerank_by_group`, of which this is the case of one graph."""
+    ranks = pagerank_by_group(edges.withColumn("_group", F.lit("")), "_group", src, dst, weight, damping, tol)
+    return ranks.select("node", "rank")
+
+
+def pagerank_by_group(edges: DataFrame, group: str, src: str = "src", dst: str = "dst", weight: str = "w",
+                      damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
+    """Weighted PageRank of many graphs at once; returns (group, node, rank).
+
+    Within each group, ``r(v) = (1-d)/N + d * (sum over edges u->v of r(u) w(u,v) / W(u) + D/N)``
+    where ``D`` is the rank held by nodes without outgoing edges. A group iterates until its own
+    summed absolute change falls below ``tol``; then its ranks stay and its edges are no longer
+    read. Parallel edges add their weights. One row of figures per group and round passes
+    through the driver, so groups must be few, like seasons.
     """
-    spark = edges.sparkSession
-    e = (edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    e = (edges.groupBy(F.col(group).alias("grp"), F.col(src).alias("src"), F.col(dst).alias("dst"))
               .agg(F.sum(weight).cast("double").alias("w")))
-    out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    norm = (e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
+    out_w = e.groupBy("grp", "src").agg(F.sum("w").alias("out_weight"))
+    norm = (e.join(out_w, ["grp", "src"])
+             .select("grp", "src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
     norm = norm.checkpoint(eager=True)
-    nodes = (e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node")))
+    nodes = (e.select("grp", F.col("src").alias("node")).union(e.select("grp", F.col("dst").alias("node")))
               .distinct()
-              .join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
-                    "node", "left")
-              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+              .join(out_w.select("grp", F.col("src").alias("node"), F.lit(True).alias("has_out")),
+                    ["grp", "node"], "left")
+              .select("grp", "node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     nodes = nodes.checkpoint(eager=True)
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "node string, rank double")
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
-    dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    held = None
+    figures = nodes.groupBy("grp").agg(F.count("*").alias("n"), F.count_if(~F.col("has_out")).alias("ends")).collect()
+    sizes = {r["grp"]: r["n"] for r in figures}
+    dangling = {r["grp"]: r["ends"] / r["n"] for r in figures}
+
+    def per_group(values: dict) -> Column:
+        """The value of a row's group; null for groups that are no longer in ``values``."""
+        pairs = [F.lit(x) for item in values.items() for x in item]
+        return F.create_map(*pairs)[F.col("grp")]
+
+    if not sizes:
+        return nodes.select(F.col("grp").alias(group), "node", F.lit(0.0).alias("rank"))
+    ranks = nodes.select("grp", "node", "has_out", (1.0 / per_group(sizes)).alias("rank"))
+    held, active = None, sizes
     for i in count(1):
-        flow = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(flow, ranks["node"] == flow["dst"], "left")
-                    .select("node", "has_out",
-                            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                            .alias("rank"), F.col("rank").alias("_old")))
-        new = held = _cut(new, i, held)
-        # One pass gives both the change of this round and the next round's dangling mass.
-        change, dangling = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old"))),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()
-        ranks = new.drop("_old")
-        if change < tol:
-            break
-    return ranks.select("node", "rank")
+        moving = F.col("grp").isin(list(active))
+        flow = (norm.where(moving).join(ranks.select("grp", F.col("node").alias("src"), "rank"), ["grp", "src"])
+                    .groupBy("grp", F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
+        base = per_group({g: (1.0 - damping) / n + damping * dangling[g] / n for g, n in active.items()})
+        new = (ranks.join(flow, ["grp", "node"], "left")
+                    .select("grp", "node", "has_out",
+                            F.coalesce(base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)), "rank").alias("rank"),
+                            F.col("rank").alias("_old")))
+        new = _cut(new, i)
+        # One pass gives both the changes of this round and the next round's dangling mass.
+        figures = new.where(moving).groupBy("grp").agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling")).collect()
+        if held is not None:
+            held.unpersist()
+        held, ranks = new, new.drop("_old")
+        dangling = {r["grp"]: r["dangling"] for r in figures}
+        active = {r["grp"]: sizes[r["grp"]] for r in figures if r["change"] >= tol}
+        if not active:
+            return ranks.select(F.col("grp").alias(group), "node", "rank")
 
 
 def connected_components(members: DataFrame, item: str, group: str) -> DataFrame:
@@ -90,8 +109,11 @@ def connected_components(members: DataFrame, item: str, group: str) -> DataFrame
                     .groupBy("item").agg(F.min("glabel").alias("label")))
         new = (new.join(labels.select("item", F.col("label").alias("_old")), "item")
                   .select("item", F.least("label", "_old").alias("label"), "_old"))
-        new = held = _cut(new, i, held)
+        new = _cut(new, i)
         changed = new.filter(F.col("label") != F.col("_old")).count()
+        if held is not None:
+            held.unpersist()
+        held = new
         labels = new.drop("_old")
         if changed == 0:
             break

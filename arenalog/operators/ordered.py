@@ -1,6 +1,6 @@
-"""Row-count windows over a global order without putting all rows in one task.
+"""Ordered lookups without putting all rows of the order, or of a hot key, in one task.
 
-Rows are cut into buckets that follow the order (for example the hour of a timestamp).
+For row-count windows, rows are cut into buckets that follow the order (for example the hour of a timestamp).
 Each bucket is processed by its own task together with a halo: the last ``lookback`` rows
 of all earlier buckets, found from the per-bucket tails (at most ``lookback`` rows per
 bucket). The result equals one window over the whole ordered table.
@@ -36,3 +36,21 @@ def with_halo(df: DataFrame, order: Sequence[str], bucket: Column, lookback: int
                    .select(*df.columns, F.col("_tb").alias("_b")))
     return (rows.withColumn("_own", F.lit(True))
                 .unionByName(halo.withColumn("_own", F.lit(False))))
+
+
+def next_marked(df: DataFrame, keys: Sequence[str], at: str, marked: Column, alias: str) -> DataFrame:
+    """Add, for every row, the earliest time at or after its own of a marked row with its keys.
+
+    Each hour of a key is searched by itself, so a key that holds a large share of all rows is
+    spread over many tasks. Rows without a marked one left in their hour take the first of the
+    later hours, found from one row per key and hour. Keys and times must not be null.
+    """
+    hour = [*keys, "_hour"]
+    rows = df.withColumn("_hour", F.date_trunc("hour", at)).withColumn("_mark", F.when(marked, F.col(at)))
+    # Ordered backwards, the default frame holds the rows at or after a row's time.
+    within = F.min("_mark").over(Window.partitionBy(*hour).orderBy(F.desc(at)))
+    later = F.min("_first").over(Window.partitionBy(*keys).orderBy(F.desc("_hour"))
+                                 .rowsBetween(Window.unboundedPreceding, -1))
+    hours = rows.groupBy(*hour).agg(F.min("_mark").alias("_first")).withColumn("_later", later)
+    return (rows.withColumn("_within", within).join(hours.drop("_first"), hour)
+            .select(*df.columns, F.coalesce("_within", "_later").alias(alias)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from arenalog import schemas as S
 from arenalog.functions import iso_instant, text_date
+from arenalog.operators.ordered import next_marked
 from arenalog.operators.summaries import top_k
 
 
@@ -347,10 +348,10 @@ def player_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     attacker and pickups by their player, split where activity pauses for more than
     ``gap_seconds``. The batch twin of the live session view, for backfills."""
     from arenalog.operators.sessions import sessionize
-    from arenalog.plans.silver import parse_event
+    from arenalog.plans.silver import typed_facts
 
     def actor(event_type: str, field: str) -> DataFrame:
-        return parse_event(events, event_type).select(
+        return typed_facts(events, event_type).select(
             F.col(field).alias("account_id"), iso_instant("event_time").alias("t"))
     acts = (actor(S.PLAYER_KILL, "attacker_account_id")
             .unionByName(actor(S.PLAYER_DAMAGE, "attacker_account_id"))
@@ -388,3 +389,33 @@ def daily_match_loss(matches: DataFrame) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("matches"),
                         F.count_if(~F.col("is_complete")).alias("incomplete"))
                    .withColumn("loss_ratio", F.col("incomplete") / F.col("matches")))
+
+
+def kill_assists(kills: DataFrame, damages: DataFrame) -> DataFrame:
+    """Players who wounded a victim before someone else made the kill, with hits and damage.
+
+    A wound counts for the victim's next death in the match, at its own instant or later, so for
+    every kill only wounds since the previous death count. Killers and victims get no assist, nor
+    do unknown players. Rows with an unreadable time or without a match or victim are left out.
+    """
+    def timed(facts: DataFrame, *columns) -> DataFrame:
+        rows = facts.select("match_id", "victim_account_id", "attacker_account_id",
+                            iso_instant("event_time").alias("at"), *columns)
+        return rows.where(F.col("match_id").isNotNull() & F.col("victim_account_id").isNotNull()
+                          & F.col("at").isNotNull())
+
+    death = ["match_id", "victim_account_id"]
+    dead = timed(kills, "event_id")
+    wounds = timed(damages, "damage").where(F.col("attacker_account_id") != F.col("victim_account_id"))
+    # Deaths join the wounds as one row per instant, whoever made the kill.
+    marks = dead.select(*death, "at", F.lit(True).alias("is_death")).distinct()
+    followed = next_marked(wounds.withColumn("is_death", F.lit(False)).unionByName(marks, allowMissingColumns=True),
+                           death, "at", F.col("is_death"), "death_at")
+    helped = (followed.where(~F.col("is_death") & F.col("death_at").isNotNull())
+              .groupBy(*death, "death_at", F.col("attacker_account_id").alias("assist_account_id"))
+              .agg(F.count("*").alias("hits"), F.coalesce(F.sum("damage"), F.lit(0.0)).alias("assist_damage")))
+    made = dead.where(F.col("attacker_account_id").isNotNull()).withColumnRenamed("at", "death_at")
+    return (made.join(helped, [*death, "death_at"])
+            .where(F.col("assist_account_id") != F.col("attacker_account_id"))
+            .select("event_id", "match_id", F.col("attacker_account_id").alias("killer_account_id"),
+                    "victim_account_id", "assist_account_id", "hits", "assist_damage"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from arenalog import schemas as S
 from arenalog.functions import is_json_object, json_fields, text_second
 from arenalog.operators.ordered import with_halo
+from arenalog.plans.silver import DELIVERY_ORDER
 
 # Ledger figures that alert limits may name.
 LEDGER_METRICS = ("duplicate_count", "incomplete_matches", "loss_ratio", "total_events",
@@ -133,3 +134,47 @@ def payload_schema_drift(events: DataFrame) -> DataFrame:
     return (found.withColumn("json_type", json_type).groupBy("event_type", "field", "wanted", "json_type")
                  .agg(F.count(F.lit(1)).alias("events"))
                  .select("event_type", "field", "json_type", "events", status.alias("status")))
+
+
+def ledger_backfill(bronze: DataFrame) -> DataFrame:
+    """The quality figures of a run after every landing day, over what had landed by then.
+
+    Nothing is rebuilt per day. An event's first copy holds from the day it lands until an earlier
+    one does, which gives starts and ends with validity intervals. A match's intervals add up to
+    the days on which its state changes, and running sums over the days give the figures.
+    """
+    day = F.col("ingestion_date")
+    copy = F.struct(*DELIVERY_ORDER, "event_type", "match_id", "event_time", F.xxhash64("payload").alias("payload"))
+    # Copies of one day are reduced first, so even events without an id are one row per day.
+    daily = bronze.groupBy("event_id", day).agg(F.count("*").alias("landed"), F.min(copy).alias("copy"))
+    days = Window.partitionBy("event_id").orderBy(day)
+    versions = (daily.withColumn("held", F.min("copy").over(days)).withColumn("is_new", F.row_number().over(days) == 1)
+                .withColumn("before", F.lag("held").over(days)))
+    counts = versions.groupBy(day).agg(F.sum("landed").alias("landed"), F.count_if("is_new").alias("events"))
+
+    def bound(version: str, sign: int):
+        is_start = F.col(f"{version}.event_type") == S.MATCH_START
+        is_end = (F.col(f"{version}.event_type") == S.MATCH_END) & F.col(f"{version}.event_time").isNotNull()
+        return F.struct(F.col(f"{version}.match_id").alias("match_id"), F.when(is_start, sign).otherwise(0).alias("starts"),
+                        F.when(is_end, sign).otherwise(0).alias("ends"))
+
+    changed = versions.where(~F.col("held").eqNullSafe(F.col("before")))
+    bounds = (changed.select(day, F.inline(F.array(bound("held", 1), bound("before", -1))))
+              .where(F.col("match_id").isNotNull() & ((F.col("starts") != 0) | (F.col("ends") != 0)))
+              .groupBy("match_id", day).agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")))
+    in_match = Window.partitionBy("match_id").orderBy(day)
+    started, ended = F.sum("starts").over(in_match) > 0, F.sum("ends").over(in_match) > 0
+    states = bounds.select("match_id", day, started.cast("int").alias("started"), (started & ~ended).cast("int").alias("open"))
+    moved = lambda state: F.sum(F.col(state) - F.col(f"{state}_before"))
+    matches = (states.withColumn("started_before", F.lag("started", 1, 0).over(in_match))
+               .withColumn("open_before", F.lag("open", 1, 0).over(in_match))
+               .groupBy(day).agg(moved("started").alias("matches"), moved("open").alias("open")))
+    # One row per landing day from here on.
+    so_far = Window.orderBy(day)
+    total = lambda name: F.sum(F.coalesce(name, F.lit(0))).over(so_far)
+    return (counts.join(matches, "ingestion_date", "left")
+            .select(day.alias("run_date"), (total("landed") - total("events")).alias("duplicate_count"),
+                    total("open").alias("incomplete_matches"), total("events").alias("total_events"),
+                    total("matches").alias("total_matches"))
+            .withColumn("loss_ratio", F.coalesce(F.try_divide(F.col("incomplete_matches").cast("double"), "total_matches"), F.lit(0.0)))
+            .select("run_date", "duplicate_count", "incomplete_matches", "loss_ratio", "total_events", "total_matches"))

@@ -29,8 +29,12 @@ def player_stats(kills: DataFrame, history: DataFrame) -> DataFrame:
     """
     counts = role_counts(kills, {"attacker_account_id": "kill_count",
                                  "victim_account_id": "death_count"}, "account_id")
-    favorite = top_value(weapon_kill_counts(kills), "account_id", "weapon",
-                         "weapon_kill_count", "favorite_weapon")
+    return player_table(counts, weapon_kill_counts(kills), history)
+
+
+def player_table(counts: DataFrame, weapon_counts: DataFrame, history: DataFrame) -> DataFrame:
+    """``player_stats`` from kills and deaths per player and kills per player and weapon."""
+    favorite = top_value(weapon_counts, "account_id", "weapon", "weapon_kill_count", "favorite_weapon")
     current = (history.filter(F.col("is_current"))
                       .select("account_id", "nickname", F.col("tier").alias("current_tier")))
     return (counts.join(favorite, "account_id", "left")
@@ -46,7 +50,11 @@ def player_stats(kills: DataFrame, history: DataFrame) -> DataFrame:
 
 def match_summary(matches: DataFrame, kills: DataFrame) -> DataFrame:
     """Every started match with its attributes and total kills (null ids included)."""
-    per_match = kills.groupBy("match_id").agg(F.count(F.lit(1)).alias("total_kills"))
+    return match_table(matches, kills.groupBy("match_id").agg(F.count(F.lit(1)).alias("total_kills")))
+
+
+def match_table(matches: DataFrame, per_match: DataFrame) -> DataFrame:
+    """``match_summary`` from matches and kills per match."""
     return (matches.join(per_match, "match_id", "left")
                    .select("match_id", "map_name", "mode", "team_size", "duration_seconds",
                            "survivor_count", "is_complete",

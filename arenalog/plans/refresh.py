@@ -51,23 +51,19 @@ def silver_refresh(spark: SparkSession, lake: Lake, bronze: DataFrame,
                    snapshots: DataFrame, run_ts=None) -> tuple[DataFrame, dict[str, int]]:
     """Rebuild every Silver table from all of Bronze; append and return the ledger row.
 
-    ``run_ts`` defaults to the newest broker time in Bronze, observed during the dedup
-    write, so an unchanged input reproduces the ledger row exactly.
+    ``run_ts`` defaults to the newest broker time in Bronze, so an unchanged input reproduces
+    the ledger row exactly.
 
     Bronze is deduplicated once into the ``events`` table (alongside the profile history,
     which does not depend on it); the four fact tables are then split from that table.
     """
-    landed = Observation()
-    observed_bronze = bronze.select(*S.BRONZE_COLUMNS).observe(
-        landed, F.count(F.lit(1)).alias("rows"), F.max("kafka_timestamp").alias("newest"))
     first = write_tables(lake, SILVER, {
-        "events": silver.deduplicated_events(observed_bronze),
+        "events": silver.deduplicated_events(bronze),
         "player_profile_scd": silver.player_profile_scd(snapshots),
     })
     total_events = first.pop("events")
-    landed_rows = int(landed.get["rows"])
-    if run_ts is None:
-        run_ts = landed.get["newest"] or dt.datetime(1970, 1, 1)
+    landed_rows = bronze.count()
+    run_ts = run_ts or default_run_ts(bronze)
     events = lake.read(SILVER, "events")
 
     lost = Observation()

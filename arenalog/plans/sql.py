@@ -544,3 +544,51 @@ SELECT {_date('match_start_time')} AS start_date, count(*) AS matches,
        count(*) FILTER (WHERE NOT is_complete) AS incomplete,
        count(*) FILTER (WHERE NOT is_complete) / count(*) AS loss_ratio
 FROM matches GROUP BY 1"""
+
+
+KILL_ASSISTS_SQL = f"""WITH {KILLS_CTE.strip()},
+deaths AS (
+  SELECT *, {_instant('event_time')} AS at FROM kills
+  WHERE match_id IS NOT NULL AND victim_account_id IS NOT NULL AND {_instant('event_time')} IS NOT NULL
+),
+made AS (
+  SELECT k.*, (SELECT max(p.at) FROM deaths p WHERE p.match_id = k.match_id
+               AND p.victim_account_id = k.victim_account_id AND p.at < k.at) AS previous
+  FROM deaths k WHERE attacker_account_id IS NOT NULL
+),
+wounds AS (SELECT *, {_instant('event_time')} AS at FROM damages)
+SELECT k.event_id, k.match_id, k.attacker_account_id AS killer_account_id, k.victim_account_id,
+       w.attacker_account_id AS assist_account_id, count(*) AS hits,
+       coalesce(sum(w.damage), 0.0) AS assist_damage
+FROM made k JOIN wounds w ON w.match_id = k.match_id AND w.victim_account_id = k.victim_account_id
+ AND w.at <= k.at AND (k.previous IS NULL OR w.at > k.previous)
+ AND w.attacker_account_id NOT IN (k.attacker_account_id, k.victim_account_id)
+GROUP BY ALL"""
+
+# The events held after each landing day are numbered anew from the copies landed by then.
+QUALITY_LEDGER_BACKFILL_SQL = """
+WITH days AS (SELECT DISTINCT ingestion_date AS run_date FROM match_envelopes),
+landed AS (
+  SELECT run_date, e.*, row_number() OVER (
+    PARTITION BY run_date, event_id
+    ORDER BY kafka_timestamp, kafka_partition, kafka_offset, ingestion_date, event_type NULLS FIRST,
+             match_id NULLS FIRST, event_time NULLS FIRST, payload NULLS FIRST) AS rn
+  FROM days JOIN match_envelopes e ON e.ingestion_date <= run_date
+),
+figures AS (
+  SELECT run_date, count(*) AS landed, count(*) FILTER (WHERE rn = 1) AS total_events,
+         count(DISTINCT match_id) FILTER (WHERE rn = 1 AND event_type = 'LogMatchStart') AS total_matches
+  FROM landed GROUP BY 1
+),
+complete AS (
+  SELECT run_date, count(*) AS n FROM (
+    SELECT run_date, match_id FROM landed WHERE rn = 1 AND match_id IS NOT NULL GROUP BY 1, 2
+    HAVING count(*) FILTER (WHERE event_type = 'LogMatchStart') > 0
+       AND count(*) FILTER (WHERE event_type = 'LogMatchEnd' AND event_time IS NOT NULL) > 0)
+  GROUP BY 1
+)
+SELECT f.run_date, landed - total_events AS duplicate_count,
+       total_matches - coalesce(n, 0) AS incomplete_matches,
+       coalesce((total_matches - coalesce(n, 0)) / nullif(total_matches, 0), 0.0) AS loss_ratio,
+       total_events, total_matches
+FROM figures f LEFT JOIN complete c ON f.run_date = c.run_date"""

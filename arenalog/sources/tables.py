@@ -10,12 +10,20 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arenalog import schemas as S
 
 
+def only_if_missing(error: AnalysisException) -> None:
+    """Go on if nothing has been written yet; any other failure to read is passed on."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
+
+
 def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.parquet")
 
@@ -66,6 +74,14 @@ class Lake:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
+    def stored(self, layer: str, name: str, schema: StructType) -> DataFrame:
+        """The table as stored, or no rows if it hasn't been written yet."""
+        try:
+            return self.read(layer, name).select(*schema.fieldNames())
+        except AnalysisException as error:
+            only_if_missing(error)
+            return self.spark.createDataFrame([], schema)
+
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by=()) -> int:
         """Replace the table with ``df`` and return the number of rows written."""
         return write_counted(df, self.path(layer, name), "overwrite", partition_by)
@@ -74,10 +90,10 @@ class Lake:
         return write_counted(df, self.path(layer, name), "append", partition_by)
 
 
-def write_counted(df: DataFrame, path: str, mode: str, partition_by=()) -> int:
+def write_counted(df: DataFrame, path: str, mode: str, partition_by=(), **options) -> int:
     """Write ``df`` as Parquet and return the rows written, observed during the write."""
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -135,9 +151,4 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by, staging: str)
     spark = rows.sparkSession
     write_counted(rows, staging, "overwrite", partition_by)
     staged = spark.read.parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        return write_counted(staged, path, "overwrite", partition_by)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return write_counted(staged, path, "overwrite", partition_by, partitionOverwriteMode="dynamic")

@@ -18,16 +18,11 @@ from pyspark.sql import functions as F
 from arenalog import schemas as S
 from arenalog.functions import iso_instant
 from arenalog.operators.dedup import keep_last, order_struct
-from arenalog.plans.silver import DELIVERY_ORDER, parse_event
+from arenalog.plans.silver import DELIVERY_ORDER, typed_facts
+from arenalog.sources.tables import only_if_missing
 from arenalog.streaming.ingest import drain
 
 
-def only_if_missing(error: AnalysisException) -> None:
-    """Go on if nothing has been written yet; any other failure to read is passed on."""
-    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-        raise error
-
-
 class Changelog:
     """Per-batch result folders under one path, resolved to the latest row per key."""
 
@@ -187,7 +182,7 @@ def stream_silver_kills(stream: DataFrame, out_path: str, checkpoint: str,
                         bronze: DataFrame | None = None) -> int:
     """Append the kill facts of first deliveries to the kills table."""
     return land_first_deliveries(stream, out_path, checkpoint,
-                                 lambda rows: parse_event(rows, S.PLAYER_KILL), bronze)
+                                 lambda rows: typed_facts(rows, S.PLAYER_KILL), bronze)
 
 
 def stream_first_deliveries(stream: DataFrame, out_path: str, checkpoint: str,
@@ -334,7 +329,7 @@ SESSIONS = ("account_id string, session_start timestamp, session_end timestamp,
 def activities(events: DataFrame) -> DataFrame:
     """(account_id, instant) of every player action in a deduplicated event stream."""
     def actor(event_type: str, field: str) -> DataFrame:
-        return (parse_event(events, event_type)
+        return (typed_facts(events, event_type)
                 .select(F.col(field).alias("account_id"), iso_instant("event_time").alias("t")))
     return (actor(S.PLAYER_KILL, "attacker_account_id")
             .unionByName(actor(S.PLAYER_DAMAGE, "attacker_account_id"))
@@ -380,7 +375,7 @@ def live_leaderboard(events: DataFrame, board: Changelog, checkpoint: str, k: in
     whose counts changed: each batch reads ``k`` stored rows plus its own updates.
     """
     spark = events.sparkSession
-    counts = (parse_event(events, S.PLAYER_KILL)
+    counts = (typed_facts(events, S.PLAYER_KILL)
               .filter(F.col("attacker_account_id").isNotNull())
               .groupBy(F.col("attacker_account_id").alias("account_id"))
               .agg(F.count(F.lit(1)).alias("kills")))

@@ -61,10 +61,13 @@ CHECKED = {
     "daily_match_loss": sql.DAILY_MATCH_LOSS_SQL,
     "stream_live_leaderboard": sql.STREAM_LIVE_LEADERBOARD_SQL,
     "stream_silver_kills": sql.SILVER_KILLS_SQL,
+    "kill_assists": sql.KILL_ASSISTS_SQL,
+    "quality_ledger_backfill": sql.QUALITY_LEDGER_BACKFILL_SQL,
 }
 
 CORE = ["deduplicated_events", "silver_kills", "silver_matches", "player_profile_scd",
-        "player_stats", "match_summary", "item_category_stats", "quality_metrics"]
+        "player_stats", "match_summary", "item_category_stats", "quality_metrics",
+        "kill_assists", "quality_ledger_backfill"]
 
 
 @pytest.mark.parametrize("name", sorted(CHECKED))

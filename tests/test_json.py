@@ -16,6 +16,8 @@ FIELDS = StructType([StructField("name", StringType()), StructField("size", Doub
     ('{}', True, (None, None)),
     ('{"name":"a","size":1} junk', False, (None, None)),
     ('{"name":"a","size":1}}', False, (None, None)),
+    ('{"name":"a","size":1},"more":1', False, (None, None)),
+    ('{"name":"a","size":1}}] junk', False, (None, None)),
     ('{"name":"a"},{"name":"b"}', False, (None, None)),
     ('{"name":"a"', False, (None, None)),
     ('[{"name":"a"}]', False, (None, None)),

@@ -73,7 +73,7 @@ def test_shuffle_keeps_rows(spark, sf0001):
 def test_encode_then_parse_is_identity(spark, sf001):
     kills = silver.silver_kills(silver.deduplicated_events(SourceTables(spark, sf001).envelopes()))
     envelopes = records.encode_events(kills, S.PLAYER_KILL)
-    back = silver.parse_event(envelopes, S.PLAYER_KILL)
+    back = silver.typed_facts(envelopes, S.PLAYER_KILL)
     assert _rows(back) == _rows(kills)
 
 
