@@ -2,9 +2,9 @@
 
 from collections import defaultdict
 
-from arenalog import jobs
+from arenalog import jobs, schemas as S
 from arenalog.operators.graph import connected_components, pagerank
-from arenalog.plans import silver
+from arenalog.plans import models, silver
 from arenalog.sources.tables import SourceTables
 
 
@@ -105,3 +105,24 @@ def test_coplay_components_on_tables(spark, sf0001):
         sizes[r["component"]] += 1
     for r in out:
         assert r["size"] == sizes[r["component"]]
+
+
+def test_ranks_by_season_equal_those_of_each_season_alone(spark):
+    # made-up kills and seasons; S2 and S2b start together, and S4 has no kills
+    seasons = [("S1", "2026-01-01"), ("S1", "2026-02-01"), ("S2", "2026-03-01"), ("S2b", "2026-03-01"),
+               ("S3", "2026-05-01"), ("S4", "2026-07-01")]
+    snapshots = spark.createDataFrame([("p", "n", s, "Gold", d) for s, d in seasons], S.PROFILE_SNAPSHOT)
+    fights = {"S1": ("2026-01-01", "ab bc ca ac da"), "S2b": ("2026-04-01T10:00:00", "ab ab cb"),
+              "S3": ("2026-06-01", "ba ac ce eb bd da"), None: ("2025-12-31", "ab ea")}
+    rows = [("m", t, b, a) for t, pairs in fights.values() for a, b in pairs.split()] + [("m", None, "a", "b"), ("m", "2026-01-02", None, "b")]
+    kills = spark.createDataFrame(rows, "match_id string, event_time string, attacker_account_id string, victim_account_id string")
+    want = {s: _pagerank_plain([tuple(p) for p in pairs.split()]) for s, (_, pairs) in fights.items() if s}
+    found = models.kill_graph_rank_by_season(kills, snapshots).collect()
+    assert {(r["season"], r["account_id"]) for r in found} == {(s, a) for s, ranks in want.items() for a in ranks}
+    before = {"S2b": "S1", "S3": "S2b"}
+    for r in found:
+        assert abs(r["rank"] - want[r["season"]][r["account_id"]]) < 1e-8
+        previous = want.get(before.get(r["season"]), {}).get(r["account_id"])
+        assert (r["previous_rank"] is None) == (previous is None)
+        assert previous is None or abs(r["previous_rank"] - previous) < 1e-8
+    assert models.kill_graph_rank_by_season(kills, snapshots.limit(0)).count() == 0
