@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +30,9 @@ from arenalog.llm.storage import read_table, saved
 RANKS_FILE, PIECES_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 # How the byte-level vocabulary splits texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Long texts are encoded by B in parts. Its tokens hold spaces at their start only, so a text may be
+# cut before every run of spaces.
+PART = re.compile(r".{1,16384} *[^ ]*", re.DOTALL)
 # Texts are aligned together until they have so many characters.
 PORTION_CHARS = 1 << 18
 # A link is stored as one number: A's id times 2^15, and B's id.
@@ -51,16 +55,17 @@ class TokenizerPair:
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.vocab_size())]
         self.b_sizes = np.array([len(token) for token in self.b_bytes])
 
-    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The ids of A and B per text; none if it is empty or a side doesn't keep its bytes."""
-        encoded = []
-        for text, b_ids in zip(texts, self.b.encode([text or "" for text in texts], num_threads=1)):
-            if text and b"".join(map(self.b_bytes.__getitem__, b_ids)) == b" " + text.encode():
-                encoded.append((self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int32),
-                                np.array(b_ids, np.int32)))
-            else:
-                encoded.append((np.zeros(0, np.int32), np.zeros(0, np.int32)))
-        return encoded
+    def encode_b(self, text: str) -> list[int]:
+        """B's ids; the encoder puts the first space of each part back, but not before an empty one."""
+        parts = [part[1:] for part in PART.findall(" " + text)]
+        return [i for ids in self.b.encode(parts, num_threads=1) for i in ids or [self.b.piece_to_id("▁")]]
+
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of A and B; none if the text is empty or a side doesn't keep its bytes."""
+        b_ids = self.encode_b(text) if text else []
+        if not b_ids or b"".join(map(self.b_bytes.__getitem__, b_ids)) != b" " + text.encode():
+            return np.zeros(0, np.int32), np.zeros(0, np.int32)
+        return (self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int32), np.array(b_ids, np.int32))
 
 
 @lru_cache(maxsize=1)
@@ -118,7 +123,7 @@ def lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def align_texts(pair: TokenizerPair, texts: list[str | None]) -> list[pa.Array]:
     """Columns a_ids, b_ids, a_ends and b_ends for the texts, which are aligned as one sequence."""
-    ids = pair.encode(texts)
+    ids = [pair.encode(text) for text in texts]
     a_counts, b_counts = (np.array([len(pair_[side]) for pair_ in ids]) for side in (0, 1))
     a_ids, b_ids = (np.concatenate([pair_[side] for pair_ in ids]) for side in (0, 1))
     a_after, b_after = np.cumsum(a_counts), np.cumsum(b_counts)
@@ -133,6 +138,15 @@ def align_texts(pair: TokenizerPair, texts: list[str | None]) -> list[pa.Array]:
             lists(a_cuts + 1 - (a_after - a_counts)[text], groups), lists(b_cuts + 1 - (b_after - b_counts)[text], groups)]
 
 
+def align_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    pair = tokenizer_pair(folder)
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        for run in portions(texts):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id")[run], *align_texts(pair, texts[run])],
+                                             ["doc_id", "a_ids", "b_ids", "a_ends", "b_ends"])
+
+
 def align_documents(docs: DataFrame, folder: str) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): the token ids of both tokenizers, and where groups end.
 
@@ -141,56 +155,55 @@ def align_documents(docs: DataFrame, folder: str) -> DataFrame:
     doesn't reproduce byte by byte, have no tokens and no groups. Repeated rows are aligned one by
     one.
     """
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = tokenizer_pair(folder)
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for run in portions(texts):
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[run], *align_texts(pair, texts[run])],
-                                                 ["doc_id", "a_ids", "b_ids", "a_ends", "b_ends"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(align, ALIGNED)
-
-
-def digest_groups(aligned: DataFrame) -> DataFrame:
+    return encodable(docs).mapInArrow(lambda batches: align_batches(batches, folder), ALIGNED)
+
+
+def encodable(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def list_values(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Values, sizes of the lists, and the number of values before each list."""
+    bounds = column.offsets.to_numpy()
+    return column.flatten().to_numpy(), np.diff(bounds), bounds[:-1] - bounds[0]
+
+
+def digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of ``align_batches`` into those of ``digest_alignment``."""
+    written = np.array([f"{i}{mark}" for mark in ",|;" for i in range(1 << 16)], "S6")
+    for batch in batches:
+        (a_ids, a_counts, a_before), (b_ids, b_counts, b_before) = list_values(batch["a_ids"]), list_values(batch["b_ids"])
+        (a_ends, groups, _), (b_ends, _, _) = list_values(batch["a_ends"]), list_values(batch["b_ends"])
+        a_last = a_ends - 1 + np.repeat(a_before, groups)
+        b_last = b_ends - 1 + np.repeat(b_before, groups)
+        a_marked, b_marked = a_ids.copy(), b_ids.copy()
+        a_marked[a_last] += 1 << 16
+        b_marked[b_last] += 2 << 16
+        # Each token moves behind the other side's tokens of all groups before it, A's before B's.
+        merged = np.empty(len(a_ids) + len(b_ids), np.int32)
+        a_sizes, b_sizes = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
+        merged[np.arange(len(a_ids)) + np.repeat(b_last + 1 - b_sizes, a_sizes)] = a_marked
+        merged[np.arange(len(b_ids)) + np.repeat(a_last + 1, b_sizes)] = b_marked
+        sizes = a_counts + b_counts
+        sums = [hashlib.sha256(written[merged[end - size:end]].tobytes().replace(b"\0", b"")[:-1]).hexdigest() if size else ""
+                for end, size in zip(np.cumsum(sizes), sizes)]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], *(pa.array(x.astype(np.int64)) for x in (a_counts, b_counts, groups)), pa.array(sums, pa.string()),
+             lists((a_ids[a_last] << B_BITS) | b_ids[b_last], groups)],
+            ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+
+
+def digest_alignment(docs: DataFrame, folder: str) -> DataFrame:
     """Counts and a checksum of the groups of ``align_documents``, and the links between both sides.
 
     Groups are written as ``a1,a2|b1;a3|b2,b3``, in decimal ids. Their SHA-256 is '' without tokens.
     A link joins the two tokens that end together, the last ones of each group.
     """
-    def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Values, sizes of the lists, and the values before each list."""
-        bounds = column.offsets.to_numpy()
-        return column.flatten().to_numpy(), np.diff(bounds), bounds[:-1] - bounds[0]
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = np.array([f"{i}{mark}" for mark in ",|;" for i in range(1 << 16)], "S6")
-        for batch in batches:
-            (a_ids, a_counts, a_before), (b_ids, b_counts, b_before) = flat(batch["a_ids"]), flat(batch["b_ids"])
-            (a_ends, groups, _), (b_ends, _, _) = flat(batch["a_ends"]), flat(batch["b_ends"])
-            a_last = a_ends - 1 + np.repeat(a_before, groups)
-            b_last = b_ends - 1 + np.repeat(b_before, groups)
-            a_marked, b_marked = a_ids.astype(np.int64), b_ids.astype(np.int64)
-            a_marked[a_last] += 1 << 16
-            b_marked[b_last] += 2 << 16
-            # Each token moves behind the other side's tokens of all groups before it, A's before B's.
-            merged = np.empty(len(a_ids) + len(b_ids), np.int64)
-            a_sizes, b_sizes = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
-            merged[np.arange(len(a_ids)) + np.repeat(b_last + 1 - b_sizes, a_sizes)] = a_marked
-            merged[np.arange(len(b_ids)) + np.repeat(a_last + 1, b_sizes)] = b_marked
-            ends = np.cumsum(a_counts + b_counts)
-            sums = [hashlib.sha256(written[merged[end - size:end]].tobytes().replace(b"\0", b"")[:-1]).hexdigest() if size else ""
-                    for end, size in zip(ends, a_counts + b_counts)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(x.astype(np.int64)) for x in (a_counts, b_counts, groups)), pa.array(sums, pa.string()),
-                 lists((a_ids[a_last] << B_BITS) | b_ids[b_last], groups)],
-                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
-
-    return aligned.mapInArrow(digest, DIGESTS)
+    return encodable(docs).mapInArrow(lambda batches: digest_batches(align_batches(batches, folder)), DIGESTS)
 
 
 def count_links(digests: DataFrame) -> DataFrame:
-    """Per row of a stored table of ``digest_groups``, how usual its links are in the whole table.
+    """Per row of a stored table of ``digest_alignment``, how usual its links are in the whole table.
 
     ``count_sum`` adds up how often each link's id pair is linked anywhere; ``n_best`` counts links
     whose id pair is the most frequent of its B id.
@@ -225,5 +238,5 @@ def count_links(digests: DataFrame) -> DataFrame:
 
 def document_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How two tokenizers cut every document, and how usual its links between token ids are."""
-    aligned = align_documents(read_table(spark, sf_dir, "documents"), os.environ["TOKENIZER_DIR"])
-    return count_links(saved(digest_groups(aligned), "token_links"))
+    digests = digest_alignment(read_table(spark, sf_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    return count_links(saved(digests, "token_links"))

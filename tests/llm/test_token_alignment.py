@@ -14,7 +14,7 @@ from arenalog.llm import token_alignment
 from arenalog.llm.storage import saved
 
 TEXTS = [None, "", " ", "Hello  world \n", "<|endoftext|> <s>", "café 日本語 \U0001f600\U0001f600 مرحبا",
-         "holds ▁ itself", "x" * 20000, "Unbelievable antidisestablishmentarianism! " * 500, " \t tab", "twice", "twice"]
+         "holds ▁ itself", "x" * 20000, "Unbelievable antidisestablishmentarianism! " * 500, "a" + " " * 40000 + "b   " * 9000, " \t tab", "twice", "twice"]
 
 
 def byte_of_symbol():
@@ -53,9 +53,14 @@ def plain_alignment(texts):
 
 def test_alignment_of_documents(spark):
     docs = spark.createDataFrame([(i, text, 5) for i, text in enumerate(TEXTS)], "doc_id long, text string, links int")
-    aligned = token_alignment.align_documents(docs, os.environ["TOKENIZER_DIR"])
-    found = {r["doc_id"]: r for r in token_alignment.count_links(saved(token_alignment.digest_groups(aligned), "test")).collect()}
+    folder = os.environ["TOKENIZER_DIR"]
+    digests = lambda rows: saved(token_alignment.digest_alignment(rows, folder), "test")
+    found = {r["doc_id"]: r for r in token_alignment.count_links(digests(docs)).collect()}
     expected = plain_alignment(TEXTS)
+    for r in token_alignment.align_documents(docs, folder).collect():
+        a, b, groups = expected[r["doc_id"]]
+        assert (r["a_ids"], r["b_ids"]) == (a, b)
+        assert [(a[i:j], b[k:l]) for i, j, k, l in zip([0, *r["a_ends"]], r["a_ends"], [0, *r["b_ends"]], r["b_ends"])] == groups
     links = Counter((a[-1], b[-1]) for _, _, groups in expected for a, b in groups)
     highest = {b: max(n for (_, other), n in links.items() if other == b) for _, b in links}
     for i, (a, b, groups) in enumerate(expected):
@@ -64,9 +69,8 @@ def test_alignment_of_documents(spark):
         assert tuple(found[i])[1:] == (
             len(a), len(b), len(groups), len(own), sum(links[p] == highest[p[1]] for p in own), sum(links[p] for p in own),
             hashlib.sha256(text.encode()).hexdigest() if groups else ""), TEXTS[i]
-    assert found[6]["n_a"] == 0 and found[8]["n_groups"] > 500
-    none = token_alignment.align_documents(docs.limit(0), os.environ["TOKENIZER_DIR"])
-    assert token_alignment.count_links(saved(token_alignment.digest_groups(none), "test")).count() == 0
+    assert found[6]["n_a"] == 0 and found[8]["n_groups"] > 500 and found[9]["n_b"] > 9000
+    assert token_alignment.count_links(digests(docs.limit(0))).count() == 0
 
 
 @given(st.sets(st.integers(0, 300)), st.sets(st.integers(0, 300)))
