@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenalog.llm.storage import read_table, saved
-from arenalog.llm.vectors import drawn_vectors, fit_centres, matrix, same_length, unit
+from arenalog.llm.vectors import by_length, drawn_vectors, fit_centres, matrix, unit, usable
 
 LIST_VECTORS = 200
 MOST_LISTS = 1 << 14  # bounds the graph that every task holds
@@ -199,12 +199,17 @@ def search_vectors(vectors: DataFrame, asked, count: int) -> DataFrame:
     """The ``count`` nearest rows found for each row of ``vectors`` (vec_id, embedding) that
     ``asked`` holds for, as query_id, rank, vec_id and score; ties go to the smaller vec_id.
 
-    A row is no neighbour of its own. Vectors that are null, zero, hold null or non-finite
-    components, or differ in length from most of the table take no part, and neither do rows
-    without a vec_id. With fewer candidates, all of them are returned.
+    A row is no neighbour of its own, nor of vectors of another length. Vectors that are null, zero,
+    or hold null or non-finite components take no part, and neither do rows without a vec_id. With
+    fewer candidates, all of them are returned.
     """
-    rows = same_length(vectors.where("vec_id is not null").select(
-        "vec_id", F.col("embedding").cast("array<float>").alias("vector"), asked.alias("asked")))
+    return by_length(vectors, lambda alike: search_alike(alike, asked, count))
+
+
+def search_alike(vectors: DataFrame, asked, count: int) -> DataFrame:
+    """``search_vectors`` for vectors whose usable ones have one length."""
+    rows = vectors.where("vec_id is not null").select(
+        "vec_id", F.col("embedding").cast("array<float>").alias("vector"), asked.alias("asked")).where(usable(F.col("vector")))
     # No result holds more than count ids of one vector, and one of them may be the query's own.
     by_vector = Window.partitionBy("vector").orderBy("vec_id")
     ids = (rows.withColumn("place", F.row_number().over(by_vector)).where(F.col("place") <= count + 1)

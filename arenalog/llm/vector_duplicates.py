@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from arenalog.llm.components import connected_components, spanning_links
 from arenalog.llm.storage import read_table, saved
-from arenalog.llm.vectors import drawn_vectors, fit_centres, matrix, same_length, unit
+from arenalog.llm.vectors import by_length, drawn_vectors, fit_centres, matrix, unit, usable
 
 CELL_VECTORS = 4000
 MOST_CELLS = 1 << 14  # bounds the table of centres that every task holds
@@ -101,12 +101,17 @@ def compare_blocks(cosine: float):
 def link_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
     """One row per row of ``vectors`` (vec_id, embedding): n_links, component_id and kept.
 
-    Vectors with at least this cosine are linked. Those that are null, zero, hold null or
-    non-finite components, or differ in length from most of the table have no links and are a
-    component of their own. Rows with a repeated vec_id count as vectors of their own.
+    Vectors of the same length with at least this cosine are linked. Those that are null, zero, or
+    hold null or non-finite components have no links and are a component of their own. Rows with a
+    repeated vec_id count as vectors of their own.
     """
+    return by_length(vectors, lambda alike: link_alike(alike, cosine))
+
+
+def link_alike(vectors: DataFrame, cosine: float) -> DataFrame:
+    """``link_vectors`` for vectors whose usable ones have one length."""
     rows = vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("vector"))
-    distinct = saved(same_length(rows).groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
+    distinct = saved(rows.where(usable(F.col("vector"))).groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
                      .withColumn("node", F.monotonically_increasing_id()), "distinct_vectors")
     drawn = drawn_vectors(distinct)
     cells = min(MOST_CELLS, max(1, distinct.count() // CELL_VECTORS))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,11 +21,18 @@ def usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def same_length(vectors: DataFrame) -> DataFrame:
-    """The usable rows of ``vectors`` (vector, ...) that have the most common length."""
-    good = vectors.where(usable(F.col("vector")))
-    common = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("vector") == (common["n"] if common else 0))
+def by_length(vectors: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``work`` returns for the rows of ``vectors`` (embedding, ...) of each length, together.
+
+    Vectors of different lengths can't be compared. A table holds few lengths, one per model that
+    its vectors come from. Rows that aren't usable go with those of the first length.
+    """
+    vector = F.col("embedding").cast("array<float>")
+    found = vectors.where(usable(vector)).select(F.size(vector).alias("n")).distinct().orderBy("n").collect()
+    if len(found) < 2:
+        return work(vectors)
+    length = F.when(usable(vector), F.size(vector)).otherwise(found[0]["n"])
+    return reduce(DataFrame.unionByName, [work(vectors.where(length == row["n"])) for row in found])
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -79,3 +79,23 @@ def test_distrust_reaches_hosts_far_from_every_rule(spark):
     pages = spark.createDataFrame([*chain, (14, "http://h14.net/", "")], "page_id long, url string, html string")
     found = urls.judge_urls(pages, rules=(("h14.net", "/", "block"),)).collect()
     assert [r["verdict"] for r in found] == ["block"] * 15
+
+
+def test_vectors_of_every_length_are_compared_with_their_like(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, rng.normal(size=3 + i % 2).astype(np.float32), 0) for i in range(60)]
+    rows += [(100 + i, rows[i][1], 0) for i in range(4)] + [(200, np.ones(2, np.float32), 0)]
+    table = spark.createDataFrame([(i, v.tolist(), n) for i, v, n in rows] + [(300, None, 0), (301, [0.0, 0.0], 0)], SCHEMA)
+    cosine = lambda a, b: a.astype(float) @ b.astype(float) / np.linalg.norm(a.astype(float)) / np.linalg.norm(b.astype(float))
+    like = {i: [(j, w) for j, w, _ in rows if j != i and len(w) == len(v)] for i, v, _ in rows}
+    links = {i: {j for j, w in like[i] if cosine(v, w) >= 0.9} for i, v, _ in rows} | {300: set(), 301: set()}
+    smallest = {i: i for i in links}
+    for _ in links:
+        smallest = {i: min([smallest[i], *(smallest[j] for j in near)]) for i, near in links.items()}
+    found = vector_duplicates.link_vectors(table, 0.9).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (len(links[i]), smallest[i]) for i in links}
+    near = nearest.search_vectors(table, F.col("vec_id") % 20 == 0, 5).collect()
+    for i, v, _ in rows:
+        if i % 20 == 0:
+            best = sorted((-(v.astype(float) @ w.astype(float)), j) for j, w in like[i])[:5]
+            assert [r["vec_id"] for r in sorted(near, key=lambda r: r["rank"]) if r["query_id"] == i] == [j for _, j in best]
