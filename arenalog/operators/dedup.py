@@ -54,21 +54,3 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     order_key = order_struct(df, order, keys, hashed)
     kept = df.groupBy(*keys).agg(F.max_by(F.struct(*carried), order_key).alias("_kept"))
     return kept.select(*keys, *[F.col(f"_kept.{c}").alias(c) for c in carried]).select(*cols)
-
-
-def upsert_first(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
-                 order: Sequence[str | Column], hashed: Sequence[str] = ()) -> DataFrame:
-    """Merge ``batch`` into ``stored``, a table already reduced by ``keep_first``.
-
-    Keys absent from the batch keep their stored row untouched; for keys in the batch the
-    stored row competes with the batch rows and the smallest by ``order`` wins, so the
-    result equals ``keep_first`` over all rows without rereading history. Keys compare
-    null-safely, so the null key merges like any other.
-    """
-    batch = batch.select(*stored.columns)
-    batch_keys = batch.select(*keys).distinct()
-    cond = [stored[k].eqNullSafe(batch_keys[k]) for k in keys]
-    untouched = stored.join(batch_keys, cond, "left_anti")
-    touched = stored.join(batch_keys, cond, "left_semi")
-    merged = keep_first(touched.unionByName(batch), keys, order, hashed)
-    return untouched.unionByName(merged)

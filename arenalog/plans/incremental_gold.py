@@ -48,7 +48,7 @@ class GoldStore:
     def newest(self, below: int | None = None) -> int | None:
         """The newest finished generation, or the newest one below a number; null if there is none."""
         try:
-            done = self.spark.read.parquet(posixpath.join(self.root, "generations"))
+            done = self.spark.read.schema("generation int").parquet(posixpath.join(self.root, "generations"))
         except AnalysisException as error:
             only_if_missing(error)
             return None

@@ -77,7 +77,7 @@ class Lake:
     def stored(self, layer: str, name: str, schema: StructType) -> DataFrame:
         """The table as stored, or no rows if it hasn't been written yet."""
         try:
-            return self.read(layer, name).select(*schema.fieldNames())
+            return self.spark.read.schema(schema).parquet(self.path(layer, name)).select(*schema.fieldNames())
         except AnalysisException as error:
             only_if_missing(error)
             return self.spark.createDataFrame([], schema)
