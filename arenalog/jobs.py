@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from arenalog import schemas as S
 from arenalog.operators import faults, sampling
-from arenalog.plans import (analytics, checks, gold, incremental_gold, models, profiles, pseudonyms,
+from arenalog.plans import (analytics, checks, combat, gold, incremental_gold, models, profiles, pseudonyms,
                             refresh, silver, telemetry)
 from arenalog.session import ensure_utc, new_run_dir
 from arenalog.sources import files, records
@@ -247,6 +247,23 @@ def run_kill_assists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.kill_assists(silver.silver_kills(events), silver.silver_damages(events))
 
 
+def run_match_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    matches = silver.silver_matches(_events(spark, tables_dir))
+    return combat.match_standings(*_facts(spark, tables_dir), matches)
+
+
+def run_weapon_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = _events(spark, tables_dir)
+    return combat.weapon_matchups(silver.silver_kills(events), silver.silver_pickups(events),
+                                  _src(spark, tables_dir).item_catalog())
+
+
+def run_player_skill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skill ratings per player and date, stored as a table."""
+    return combat.player_skill_history(silver.silver_kills(_events(spark, tables_dir)),
+                                       new_run_dir(spark, "player_skill_history"))
+
+
 def run_events_outside_match_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _events(spark, tables_dir)
     return analytics.events_outside_match_window(events, silver.silver_matches(events))

@@ -14,6 +14,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arenalog.operators.joins import shuffled_for_join
+
 CHECKPOINT_EVERY = 5
 
 
@@ -103,9 +105,9 @@ def connected_components(members: DataFrame, item: str, group: str) -> DataFrame
     labels = links.select("item").distinct().select("item", F.col("item").alias("label"))
     held = None
     for i in count(1):
-        group_label = (links.join(labels, "item")
+        group_label = (links.join(shuffled_for_join(labels, "item"), "item")
                             .groupBy("grp").agg(F.min("label").alias("glabel")))
-        new = (links.join(group_label, "grp")
+        new = (links.join(shuffled_for_join(group_label, "grp"), "grp")
                     .groupBy("item").agg(F.min("glabel").alias("label")))
         new = (new.join(labels.select("item", F.col("label").alias("_old")), "item")
                   .select("item", F.least("label", "_old").alias("label"), "_old"))

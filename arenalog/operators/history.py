@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenalog.operators.joins import shuffled_for_join
+
 from arenalog.operators.dedup import keep_first
 
 
@@ -100,7 +102,7 @@ def attach_valid(facts: DataFrame, fact_key: str, fact_time: str, history: DataF
     entity only skews the fact side, which adaptive execution splits. Intervals do not
     overlap, so at most one version matches and the fact count is preserved.
     """
-    h = history.select(F.col(key).alias("_hk"), F.col(valid_from).alias("_vf"),
+    h = shuffled_for_join(history, key).select(F.col(key).alias("_hk"), F.col(valid_from).alias("_vf"),
                        F.col(valid_to).alias("_vt"), F.col(value).alias(alias))
     cond = ((F.col(fact_key) == F.col("_hk")) & (F.col("_vf") <= F.col(fact_time)) &
             (F.col("_vt").isNull() | (F.col(fact_time) < F.col("_vt"))))

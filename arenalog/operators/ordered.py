@@ -54,3 +54,19 @@ def next_marked(df: DataFrame, keys: Sequence[str], at: str, marked: Column, ali
     hours = rows.groupBy(*hour).agg(F.min("_mark").alias("_first")).withColumn("_later", later)
     return (rows.withColumn("_within", within).join(hours.drop("_first"), hour)
             .select(*df.columns, F.coalesce("_within", "_later").alias(alias)))
+
+
+def latest_until(df: DataFrame, keys: Sequence[str], at: str, value: str, alias: str) -> DataFrame:
+    """Add, for every row, the latest non-null ``value`` of its keys at or before its own time.
+
+    Of several values at that time the largest counts. Hours are searched as in ``next_marked``.
+    Keys and times must not be null.
+    """
+    hour = [*keys, "_hour"]
+    rows = (df.withColumn("_hour", F.date_trunc("hour", at))
+            .withColumn("_mark", F.when(F.col(value).isNotNull(), F.struct(at, value))))
+    within = F.max("_mark").over(Window.partitionBy(*hour).orderBy(at))
+    earlier = F.max("_last").over(Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))
+    hours = rows.groupBy(*hour).agg(F.max("_mark").alias("_last")).withColumn("_earlier", earlier)
+    return (rows.withColumn("_within", within).join(hours.drop("_last"), hour)
+            .select(*df.columns, F.coalesce("_within", "_earlier")[value].alias(alias)))

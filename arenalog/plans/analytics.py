@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from arenalog import schemas as S
 from arenalog.functions import iso_instant, text_date
+from arenalog.operators.joins import shuffled_for_join
 from arenalog.operators.ordered import next_marked
 from arenalog.operators.summaries import top_k
 
@@ -133,7 +134,7 @@ def map_mode_stats(summary: DataFrame) -> DataFrame:
 def category_pickups_rollup(pickups: DataFrame, matches: DataFrame) -> DataFrame:
     """Pickups per (map, category), per map, and in total, with the level spelled out."""
     joined = pickups.select("match_id", "category").join(
-        matches.select("match_id", "map_name"), "match_id", "inner")
+        shuffled_for_join(matches.select("match_id", "map_name"), "match_id"), "match_id", "inner")
     rolled = (joined.rollup("map_name", "category")
                     .agg(F.count(F.lit(1)).alias("pickups"), F.grouping_id().alias("_g")))
     level = (F.when(F.col("_g") == 0, "map_category")
@@ -145,7 +146,7 @@ def top_killers_per_map(kills: DataFrame, matches: DataFrame, k: int = 10) -> Da
     """The ``k`` players with most kills on each map, ties by account id."""
     per_player = (kills.filter(F.col("attacker_account_id").isNotNull())
                        .select("match_id", F.col("attacker_account_id").alias("account_id"))
-                       .join(matches.select("match_id", "map_name"), "match_id", "inner")
+                       .join(shuffled_for_join(matches.select("match_id", "map_name"), "match_id"), "match_id")
                        .groupBy("map_name", "account_id")
                        .agg(F.count(F.lit(1)).alias("kills")))
     ranked = top_k(per_player, ["map_name"], [F.col("kills").desc(), F.col("account_id")], k)
@@ -216,7 +217,8 @@ def actions_after_death(kills: DataFrame, damages: DataFrame, pickups: DataFrame
                .unionByName(acts(pickups, "account_id", S.ITEM_PICKUP))
                .withColumn("t", iso_instant("event_time"))
                .filter(F.col("t").isNotNull() & F.col("account_id").isNotNull()))
-    return (actions.join(deaths, ["match_id", "account_id"], "inner")
+    player = ["match_id", "account_id"]
+    return (actions.join(shuffled_for_join(deaths, *player), player, "inner")
                    .filter(F.col("t") > F.col("death_time"))
                    .select("match_id", "account_id", "death_time", "event_id", "event_type",
                            "event_time"))
@@ -232,7 +234,7 @@ def events_outside_match_window(events: DataFrame, matches: DataFrame) -> DataFr
                             iso_instant("match_end_time").alias("e"), "is_complete")
     position = (F.when(F.col("t") < F.col("s"), "before_start")
                  .when(F.col("is_complete") & (F.col("t") > F.col("e")), "after_end"))
-    return (acts.join(bounds, "match_id", "inner")
+    return (acts.join(shuffled_for_join(bounds, "match_id"), "match_id", "inner")
                 .select("event_id", "match_id", "event_type", "event_time",
                         position.alias("position"))
                 .filter(F.col("position").isNotNull()))

@@ -592,3 +592,39 @@ SELECT f.run_date, landed - total_events AS duplicate_count,
        coalesce((total_matches - coalesce(n, 0)) / nullif(total_matches, 0), 0.0) AS loss_ratio,
        total_events, total_matches
 FROM figures f LEFT JOIN complete c ON f.run_date = c.run_date"""
+
+
+MATCH_STANDINGS_SQL = f"""WITH {KILLS_CTE.strip()},
+seen AS (
+  SELECT match_id, attacker_account_id AS account_id, NULL::TIMESTAMP AS died FROM kills
+  UNION ALL SELECT match_id, victim_account_id, {_instant('event_time')} FROM kills
+  UNION ALL SELECT match_id, attacker_account_id, NULL FROM damages
+  UNION ALL SELECT match_id, victim_account_id, NULL FROM damages
+  UNION ALL SELECT match_id, account_id, NULL FROM pickups
+),
+players AS (
+  SELECT match_id, account_id, max(died) AS death_time FROM seen
+  WHERE account_id IS NOT NULL AND match_id IN (SELECT match_id FROM matches WHERE is_complete) GROUP BY 1, 2
+)
+SELECT match_id, account_id, rank() OVER (PARTITION BY match_id ORDER BY death_time DESC NULLS FIRST) AS place,
+       count(*) OVER (PARTITION BY match_id) AS players, death_time
+FROM players"""
+
+WEAPON_MATCHUPS_SQL = f"""WITH {KILLS_CTE.strip()},
+deaths AS (
+  SELECT *, {_instant('event_time')} AS at FROM kills
+  WHERE match_id IS NOT NULL AND victim_account_id IS NOT NULL AND weapon IS NOT NULL
+),
+taken AS (
+  SELECT *, {_instant('event_time')} AS at FROM pickups
+  WHERE item_id IN (SELECT item_id FROM item_catalog WHERE category = 'Weapon')
+),
+pairs AS (
+  SELECT weapon AS a, (SELECT t.item_id FROM taken t WHERE t.match_id = d.match_id
+    AND t.account_id = d.victim_account_id AND t.at <= d.at ORDER BY t.at DESC, t.item_id DESC LIMIT 1) AS v
+  FROM deaths d WHERE d.at IS NOT NULL
+),
+counts AS (SELECT a, v, count(*) AS n FROM pairs GROUP BY 1, 2)
+SELECT c.a AS attacker_weapon, c.v AS victim_weapon, c.n AS kills,
+       CASE WHEN c.v IS NOT NULL THEN c.n / (c.n + coalesce(o.n, 0)) END AS win_share
+FROM counts c LEFT JOIN counts o ON o.a = c.v AND o.v = c.a"""

@@ -63,11 +63,13 @@ CHECKED = {
     "stream_silver_kills": sql.SILVER_KILLS_SQL,
     "kill_assists": sql.KILL_ASSISTS_SQL,
     "quality_ledger_backfill": sql.QUALITY_LEDGER_BACKFILL_SQL,
+    "match_standings": sql.MATCH_STANDINGS_SQL,
+    "weapon_matchups": sql.WEAPON_MATCHUPS_SQL,
 }
 
 CORE = ["deduplicated_events", "silver_kills", "silver_matches", "player_profile_scd",
         "player_stats", "match_summary", "item_category_stats", "quality_metrics",
-        "kill_assists", "quality_ledger_backfill"]
+        "kill_assists", "quality_ledger_backfill", "match_standings", "weapon_matchups"]
 
 
 @pytest.mark.parametrize("name", sorted(CHECKED))
