@@ -11,15 +11,18 @@ ledger, and land only topic messages that no earlier run has landed.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arenalog import schemas as S
 from arenalog.operators import faults, sampling
-from arenalog.plans import (analytics, checks, combat, gold, incremental_gold, models, profiles, pseudonyms,
-                            refresh, silver, telemetry)
+from arenalog.plans import (activity, analytics, checks, combat, gold, incremental_gold, models, placements,
+                            profiles, pseudonyms, refresh, silver, telemetry)
 from arenalog.session import ensure_utc, new_run_dir
 from arenalog.sources import files, records
 from arenalog.sources.tables import Lake, SourceTables, table_path
@@ -177,6 +180,26 @@ def run_approx_daily_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.approx_daily_players(*_facts(spark, tables_dir))
 
 
+def run_rolling_active_players(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Weekly and monthly active players by day, from the lake's daily summaries.
+
+    Events landed since the last run on the lake are merged into the summaries first. The last
+    landing date is read again, since rows may have been added to it; repeats change nothing."""
+    lake = _lake(spark, "rolling_active_players", lake_dir)
+    summaries = lambda: lake.stored("silver", "daily_players", StructType.fromDDL(activity.SUMMARIES))
+    bronze = _bronze(spark, tables_dir, lake)
+    since = summaries().agg(F.max("landed_until")).first()[0]
+    if since:
+        bronze = bronze.where(F.col("ingestion_date") >= since)
+    newest = bronze.agg(F.max("ingestion_date")).first()[0]
+    events = silver.deduplicated_events(bronze)
+    new = activity.daily_summaries(silver.silver_kills(events), silver.silver_damages(events),
+                                   silver.silver_pickups(events))
+    activity.merge_summaries(summaries(), new.withColumn("landed_until", F.lit(newest).cast("date")),
+                             lake.path("silver", "daily_players"), new_run_dir(spark, "daily_players"))
+    return activity.rolling_active_players(summaries())
+
+
 def run_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.weekly_retention(*_facts(spark, tables_dir))
 
@@ -320,6 +343,26 @@ def run_quality_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.quality_breaches(src.ledger(), src.quality_limits())
 
 
+def run_quality_alerts(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
+                       send: Callable[[str], None] | None = None) -> DataFrame:
+    """Every incident of the ledger. ``send`` gets the message of each one that the lake doesn't
+    list as sent; if it raises an error, the next run tries again."""
+    src = _src(spark, tables_dir)
+    incidents = checks.quality_alerts(src.ledger(), src.quality_limits())
+    if send:
+        lake = _lake(spark, "quality_alerts", lake_dir)
+        sent = StructType([incidents.schema[name] for name in ("metric", "opened_at")])
+        known = lake.stored("alerts", "sent", sent)
+        for row in incidents.join(known, sent.fieldNames(), "left_anti").orderBy("opened_at", "metric").collect():
+            try:
+                send(row["message"])
+            except Exception:
+                logging.getLogger(__name__).exception("alert on %s not sent", row["metric"])
+                continue
+            lake.append(spark.createDataFrame([(row["metric"], row["opened_at"])], sent), "alerts", "sent")
+    return incidents
+
+
 def run_ledger_loss_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.ledger_loss_trend(_src(spark, tables_dir).ledger())
 
@@ -589,5 +632,14 @@ def run_tier_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.tier_classifier(features, _history(spark, tables_dir))
 
 
+def run_season_placement_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast, stored as a table. Its measured quality goes to the log."""
+    kills, damages, _ = _facts(spark, tables_dir)
+    forecast = _owned(spark, "season_placement_forecast", placements.season_placement_forecast(
+        kills, damages, _src(spark, tables_dir).read("season_placements")))
+    logging.getLogger(__name__).info("placement forecast: %s", placements.forecast_quality(forecast).first())
+    return forecast
+
+
 def run_cheater_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.cheater_suspects(*_facts(spark, tables_dir))

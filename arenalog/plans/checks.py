@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arenalog import schemas as S
 from arenalog.functions import is_json_object, json_fields, text_second
-from arenalog.operators.ordered import with_halo
+from arenalog.operators.ordered import next_marked, with_halo
 from arenalog.plans.silver import DELIVERY_ORDER
 
 # Ledger figures that alert limits may name.
@@ -42,6 +42,28 @@ def quality_breaches(ledger: DataFrame, limits: DataFrame) -> DataFrame:
                 .select("run_timestamp", "metric", "value", "max_value"))
 
 
+def quality_alerts(ledger: DataFrame, limits: DataFrame) -> DataFrame:
+    """One row per incident: an unbroken series of ledger runs in which a metric exceeded its limit.
+
+    Runs of one incident share the next run without a breach, which resolves it. ``message`` is the
+    body for a chat webhook.
+    """
+    breaches = quality_breaches(ledger, limits).groupBy("metric", "run_timestamp").agg(
+        F.count("*").alias("breaches"), F.max("value").alias("worst_value"), F.max("max_value").alias("max_value"))
+    runs = ledger.select("run_timestamp").distinct().select(
+        "run_timestamp", F.explode(F.array(*map(F.lit, LEDGER_METRICS))).alias("metric"))
+    judged = runs.join(breaches, ["metric", "run_timestamp"], "left")
+    text = F.format_string("%s reached %s, its limit is %s", "metric", F.col("worst_value").cast("string"),
+                           F.col("max_value").cast("string"))
+    return (next_marked(judged, ["metric"], "run_timestamp", F.col("breaches").isNull(), "resolved_at")
+            .where(F.col("breaches").isNotNull()).groupBy("metric", "resolved_at")
+            .agg(F.min("run_timestamp").alias("opened_at"), F.max("run_timestamp").alias("last_breach_at"),
+                 F.sum("breaches").alias("breaches"), F.max("worst_value").alias("worst_value"),
+                 F.max("max_value").alias("max_value"))
+            .select("metric", "opened_at", "last_breach_at", "resolved_at", "breaches", "worst_value", "max_value",
+                    F.to_json(F.struct(text.alias("text"))).alias("message")))
+
+
 LEDGER_ORDER = ["run_timestamp", "total_events", "total_matches", "incomplete_matches",
                 "duplicate_count"]
 

@@ -628,3 +628,8 @@ counts AS (SELECT a, v, count(*) AS n FROM pairs GROUP BY 1, 2)
 SELECT c.a AS attacker_weapon, c.v AS victim_weapon, c.n AS kills,
        CASE WHEN c.v IS NOT NULL THEN c.n / (c.n + coalesce(o.n, 0)) END AS win_share
 FROM counts c LEFT JOIN counts o ON o.a = c.v AND o.v = c.a"""
+
+# Who was active on which date, from which active players of any period follow.
+ACTIVE_PLAYER_DAYS_SQL = f"""WITH {KILLS_CTE.strip()}, {_ROLES.strip()}
+SELECT DISTINCT {_date('event_time')} AS event_date, account_id FROM roles
+WHERE account_id IS NOT NULL AND {_date('event_time')} IS NOT NULL"""

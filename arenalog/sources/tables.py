@@ -150,5 +150,5 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by, staging: str)
     """
     spark = rows.sparkSession
     write_counted(rows, staging, "overwrite", partition_by)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
     return write_counted(staged, path, "overwrite", partition_by, partitionOverwriteMode="dynamic")
