@@ -323,9 +323,9 @@ def run_duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.duplicate_conflicts(_src(spark, tables_dir).envelopes())
 
 
-def run_sampled_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A repeatable 1% sample of deduplicated events within every event type (seed 7)."""
-    return sampling.stratified_sample(_events(spark, tables_dir), "event_type", 0.01, seed=7)
+def run_sampled_events(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A repeatable sample of deduplicated events within every event type."""
+    return sampling.stratified_sample(_events(spark, tables_dir), "event_type", fraction, seed=seed)
 
 
 # Checks ------------------------------------------------------------------------------
@@ -401,8 +401,8 @@ def run_tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.tier_transitions(_history(spark, tables_dir))
 
 
-def run_profile_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.profile_as_of(_history(spark, tables_dir))
+def run_profile_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2026-07-01T00:00:00") -> DataFrame:
+    return profiles.profile_as_of(_history(spark, tables_dir), as_of)
 
 
 # Telemetry ---------------------------------------------------------------------------
@@ -554,12 +554,11 @@ def run_stream_silver_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_dedup_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the envelopes through the watermark-bounded dedup; return what it kept."""
+    """Stream the envelopes through the dedup within a day of broker time; return what it kept."""
     run = new_run_dir(spark, "stream_dedup_watermark")
     out = posixpath.join(run, "events")
-    live.dedup_within_watermark(_envelope_stream(spark, tables_dir), out,
-                                posixpath.join(run, "_checkpoint"))
-    return spark.read.parquet(out)
+    live.dedup_within_days(_envelope_stream(spark, tables_dir), out, posixpath.join(run, "_checkpoint"))
+    return live.read_kept_events(spark, out).select(*S.BRONZE_COLUMNS)
 
 
 def run_stream_kills_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:

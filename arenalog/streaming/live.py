@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arenalog import schemas as S
 from arenalog.functions import iso_instant
-from arenalog.operators.dedup import keep_last, order_struct
+from arenalog.operators.dedup import keep_first, keep_last, order_struct
 from arenalog.plans.silver import DELIVERY_ORDER, typed_facts
 from arenalog.sources.tables import only_if_missing
 from arenalog.streaming.ingest import drain
@@ -191,21 +192,40 @@ def stream_first_deliveries(stream: DataFrame, out_path: str, checkpoint: str,
     return land_first_deliveries(stream, out_path, checkpoint, bronze=bronze)
 
 
-def dedup_within_watermark(stream: DataFrame, out_path: str, checkpoint: str,
-                           delay: str = "1 day") -> int:
-    """Drop redeliveries whose broker time is within ``delay`` of the first copy.
+def read_kept_events(spark: SparkSession, out_path: str) -> DataFrame:
+    """What :func:`dedup_within_days` has kept, with its batch and broker date; at first no rows."""
+    schema = StructType([*S.BRONZE.fields]).add("batch_id", "long").add("broker_date", "date")
+    try:
+        return spark.read.schema(schema).parquet(out_path)
+    except AnalysisException as error:
+        only_if_missing(error)
+        return spark.createDataFrame([], schema)
 
-    State is bounded by the watermark: an event id is forgotten once the broker clock has
-    moved ``delay`` past it. Copies arriving later than that pass through again, so this
-    is the cheap live filter; exact whole-history dedup stays the Silver batch job.
+
+def dedup_within_days(stream: DataFrame, out_path: str, checkpoint: str, days: int = 1) -> int:
+    """Drop redeliveries whose broker time is within ``days`` of a copy already kept.
+
+    A batch is compared with the kept rows of its own broker dates and ``days`` around them, so
+    the work per batch doesn't grow with the history, and no state is held in memory. Rows that
+    arrive late are compared with their own dates: a first copy is kept however late it comes.
+    Copies further apart pass again; exact whole-history dedup stays the Silver batch job. Of rows
+    without an event id, one per batch is kept.
     """
-    deduped = (stream.select(*S.BRONZE_COLUMNS)
-                     .withWatermark("kafka_timestamp", delay)
-                     .dropDuplicatesWithinWatermark(["event_id"]))
-    query = (deduped.writeStream.format("parquet").outputMode("append")
-                    .option("checkpointLocation", checkpoint)
-                    .trigger(availableNow=True).start(out_path))
-    return drain(query)
+    broker_date = F.to_date("kafka_timestamp")
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        near = F.explode(F.sequence(F.date_sub(broker_date, days), F.date_add(broker_date, days)))
+        dates = [row[0] for row in rows.select(near.alias("date")).distinct().collect()]
+        kept = (read_kept_events(rows.sparkSession, out_path)
+                .where((F.col("batch_id") < batch_id) & F.col("broker_date").isin(dates))
+                .select(F.col("event_id").alias("kept_id"), F.col("kafka_timestamp").alias("kept_at")))
+        apart = F.abs(F.unix_micros("kafka_timestamp") - F.unix_micros("kept_at"))
+        first = keep_first(rows.select(*S.BRONZE_COLUMNS), ["event_id"], list(DELIVERY_ORDER), hashed=["payload"])
+        new = first.join(kept, (F.col("event_id") == F.col("kept_id")) & (apart <= days * 86_400_000_000), "left_anti")
+        (new.withColumn("broker_date", broker_date).write.mode("overwrite").partitionBy("broker_date")
+            .parquet(posixpath.join(out_path, f"batch_id={batch_id}")))
+
+    return _run(stream, checkpoint, "append", on_batch)
 
 
 # Running counts -----------------------------------------------------------------------

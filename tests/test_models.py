@@ -45,7 +45,7 @@ def test_cheater_scores_recomputed(spark, sf0001):
         assert 0.0 <= r["score"] <= 1.0
 
 
-def test_dedup_within_watermark_keeps_every_event(spark, sf001):
+def test_stream_dedup_keeps_every_event(spark, sf001):
     out = jobs.run_stream_dedup_watermark(spark, sf001)
     events = jobs.run_deduplicated_events(spark, sf001)
     ids = {r[0] for r in events.select("event_id").collect()}
