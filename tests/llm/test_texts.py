@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from arenalog.llm import language_model, licences, mixing, quality, simhash, token_files, word_bpe
+from arenalog.llm import bit_mixing, language_model, licences, mixing, quality, simhash, token_files, word_bpe
 
 ODD = [(1, None, None), (2, "", "a"), (3, "  \n", "a"), (4, "under the MIT license, Under the mit license", "b"),
        (4, "under the MIT license, Under the mit license", "b"), (None, "CC BY-NC text", None),
@@ -139,6 +139,22 @@ def test_scores(docs, no_docs):
     assert language_model.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_every_word_shapes_the_language_model(spark):
+    """The mixer equals one that goes through all words in one place, beyond 100,000 of them too."""
+    words, times = [b"%x" % (i * i) for i in range(120_000)], np.arange(120_000) % 3 + 1
+    counts = bit_mixing.empty_counts()
+    bit_mixing.count_bits(words, times.astype(float), counts)
+    whole, without_own = bit_mixing.BitMixer(counts), bit_mixing.packed_without_own(counts)
+    for _ in range(language_model.WEIGHT_STEPS):
+        whole.adapt(whole.evidence(words, times, without_own))
+    whole.correct(whole.evidence(words, times, without_own))
+    vocabulary = spark.range(120_000).selectExpr("cast(lower(hex(id * id)) as binary) word", "id % 3 + 1 n")
+    found = language_model.fit_mixer(vocabulary)
+    assert np.allclose(found.weights, whole.weights, atol=1e-3)
+    # Every bit of every word and its end is in the corrections.
+    assert found.corrections.sum() == pytest.approx(sum((len(w) + 1) * 8 * n for w, n in zip(words, times.tolist())), rel=1e-5)
+
+
 def test_quality_on_held_out_texts():
     draw = random.Random(3)
     words = lambda: ["".join(draw.choice("etaoinsh") for _ in range(5)) for _ in range(60)]
