@@ -25,6 +25,12 @@ def _cut(df: DataFrame, i: int) -> DataFrame:
     return df.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else df.cache()
 
 
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A round's join, always by shuffles. Small vertex tables would else be broadcast, which sends
+    them through the driver again in every round."""
+    return left.join(right.hint("merge"), keys, how)
+
+
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
              damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; returns (node, rank).
@@ -71,10 +77,10 @@ def pagerank_by_group(edges: DataFrame, group: str, src: str = "src", dst: str =
     held, active = None, sizes
     for i in count(1):
         moving = F.col("grp").isin(list(active))
-        flow = (norm.where(moving).join(ranks.select("grp", F.col("node").alias("src"), "rank"), ["grp", "src"])
+        flow = (_join(norm.where(moving), ranks.select("grp", F.col("node").alias("src"), "rank"), ["grp", "src"])
                     .groupBy("grp", F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         base = per_group({g: (1.0 - damping) / n + damping * dangling[g] / n for g, n in active.items()})
-        new = (ranks.join(flow, ["grp", "node"], "left")
+        new = (_join(ranks, flow, ["grp", "node"], "left")
                     .select("grp", "node", "has_out",
                             F.coalesce(base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)), "rank").alias("rank"),
                             F.col("rank").alias("_old")))
@@ -105,11 +111,11 @@ def connected_components(members: DataFrame, item: str, group: str) -> DataFrame
     labels = links.select("item").distinct().select("item", F.col("item").alias("label"))
     held = None
     for i in count(1):
-        group_label = (links.join(shuffled_for_join(labels, "item"), "item")
+        group_label = (_join(links, shuffled_for_join(labels, "item"), ["item"])
                             .groupBy("grp").agg(F.min("label").alias("glabel")))
-        new = (links.join(shuffled_for_join(group_label, "grp"), "grp")
+        new = (_join(links, shuffled_for_join(group_label, "grp"), ["grp"])
                     .groupBy("item").agg(F.min("glabel").alias("label")))
-        new = (new.join(labels.select("item", F.col("label").alias("_old")), "item")
+        new = (_join(new, labels.select("item", F.col("label").alias("_old")), ["item"])
                   .select("item", F.least("label", "_old").alias("label"), "_old"))
         new = _cut(new, i)
         changed = new.filter(F.col("label") != F.col("_old")).count()

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 from arenalog import jobs, schemas as S
+from arenalog.operators import graph
 from arenalog.operators.graph import connected_components, pagerank
 from arenalog.plans import models, silver
 from arenalog.sources.tables import SourceTables
@@ -126,3 +127,21 @@ def test_ranks_by_season_equal_those_of_each_season_alone(spark):
         assert (r["previous_rank"] is None) == (previous is None)
         assert previous is None or abs(r["previous_rank"] - previous) < 1e-8
     assert models.kill_graph_rank_by_season(kills, snapshots.limit(0)).count() == 0
+
+
+def test_rounds_send_no_vertices_through_the_driver(spark, monkeypatch):
+    """Even small vertex tables are shuffled, not broadcast, in every round."""
+    plans, cut = [], graph._cut
+
+    def watched(df, i):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df, i)
+
+    monkeypatch.setattr(graph, "_cut", watched)
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("d", "a", 1.0)], "src string, dst string, w double")
+    pagerank(edges, tol=0.2).collect()
+    ranked = len(plans)
+    connected_components(edges, "src", "dst").collect()
+    assert 0 < ranked < len(plans)
+    assert all("SortMergeJoin" in plan and "Broadcast" not in plan for plan in plans)
