@@ -18,6 +18,8 @@ from arenalog.operators.joins import shuffled_for_join
 
 CHECKPOINT_EVERY = 5
 
+EDGES_PER_TASK = 1 << 18
+
 
 def _cut(df: DataFrame, i: int) -> DataFrame:
     """Materialise one round: a reliable checkpoint every few rounds, a cache otherwise. The
@@ -31,6 +33,13 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
     return left.join(right.hint("merge"), keys, how)
 
 
+def _tasks_needed(edges: DataFrame) -> int:
+    """Partitions for what a round leaves behind. Every task reports to the driver in every round,
+    so rounds have no more tasks than their edges need. Two at least: Spark doesn't take a single
+    partition as laid out by key, and would shuffle the edges again."""
+    return max(2, edges.count() // EDGES_PER_TASK + 1)
+
+
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
              damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; returns (node, rank).
@@ -52,15 +61,16 @@ def pagerank_by_group(edges: DataFrame, group: str, src: str = "src", dst: str =
     """
     e = (edges.groupBy(F.col(group).alias("grp"), F.col(src).alias("src"), F.col(dst).alias("dst"))
               .agg(F.sum(weight).cast("double").alias("w")))
-    out_w = e.groupBy("grp", "src").agg(F.sum("w").alias("out_weight"))
-    norm = (e.join(out_w, ["grp", "src"])
-             .select("grp", "src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
-    norm = norm.checkpoint(eager=True)
-    nodes = (e.select("grp", F.col("src").alias("node")).union(e.select("grp", F.col("dst").alias("node")))
-              .distinct()
-              .join(out_w.select("grp", F.col("src").alias("node"), F.lit(True).alias("has_out")),
-                    ["grp", "node"], "left")
-              .select("grp", "node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    e = e.checkpoint(eager=True)
+    tasks = _tasks_needed(e)
+    # Edges and ranks stay in the same layout, so rounds shuffle only what flows along the edges.
+    by_src = e.repartition(tasks, "grp", "src")
+    norm = (_join(by_src, by_src.groupBy("grp", "src").agg(F.sum("w").alias("out_weight")), ["grp", "src"])
+            .select("grp", "src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
+    norm = norm.cache()  # a checkpoint would forget the layout
+    nodes = (e.select("grp", F.col("src").alias("node"), F.lit(True).alias("has_out"))
+              .union(e.select("grp", "dst", F.lit(False)))
+              .groupBy("grp", "node").agg(F.max("has_out").alias("has_out")))
     nodes = nodes.checkpoint(eager=True)
     figures = nodes.groupBy("grp").agg(F.count("*").alias("n"), F.count_if(~F.col("has_out")).alias("ends")).collect()
     sizes = {r["grp"]: r["n"] for r in figures}
@@ -77,13 +87,18 @@ def pagerank_by_group(edges: DataFrame, group: str, src: str = "src", dst: str =
     held, active = None, sizes
     for i in count(1):
         moving = F.col("grp").isin(list(active))
-        flow = (_join(norm.where(moving), ranks.select("grp", F.col("node").alias("src"), "rank"), ["grp", "src"])
-                    .groupBy("grp", F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
+        at_src = ranks.select("grp", F.col("node").alias("src"), "rank")
+        flow = (_join(norm.where(moving), at_src, ["grp", "src"])
+                .select("grp", F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("inflow"),
+                        F.lit(None).cast("boolean").alias("has_out"), F.lit(None).cast("double").alias("_old")))
         base = per_group({g: (1.0 - damping) / n + damping * dangling[g] / n for g, n in active.items()})
-        new = (_join(ranks, flow, ["grp", "node"], "left")
-                    .select("grp", "node", "has_out",
-                            F.coalesce(base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)), "rank").alias("rank"),
-                            F.col("rank").alias("_old")))
+        # Each node's own row joins the sum of what flows in, which saves a join with the ranks before.
+        new = (flow.union(ranks.select("grp", "node", F.lit(0.0), "has_out", "rank"))
+                   .groupBy("grp", "node")
+                   .agg(F.sum("inflow").alias("inflow"), F.max("has_out").alias("has_out"), F.max("_old").alias("_old"))
+                   .select("grp", "node", "has_out",
+                           F.coalesce(base + F.lit(damping) * F.col("inflow"), "_old").alias("rank"), "_old")
+                   .repartition(tasks, "grp", "node"))
         new = _cut(new, i)
         # One pass gives both the changes of this round and the next round's dangling mass.
         figures = new.where(moving).groupBy("grp").agg(
@@ -95,6 +110,7 @@ def pagerank_by_group(edges: DataFrame, group: str, src: str = "src", dst: str =
         dangling = {r["grp"]: r["dangling"] for r in figures}
         active = {r["grp"]: sizes[r["grp"]] for r in figures if r["change"] >= tol}
         if not active:
+            norm.unpersist()
             return ranks.select(F.col("grp").alias(group), "node", "rank")
 
 
@@ -108,6 +124,7 @@ def connected_components(members: DataFrame, item: str, group: str) -> DataFrame
     """
     links = members.select(F.col(item).alias("item"), F.col(group).alias("grp")).distinct()
     links = links.checkpoint(eager=True)
+    tasks = _tasks_needed(links)
     labels = links.select("item").distinct().select("item", F.col("item").alias("label"))
     held = None
     for i in count(1):
@@ -116,7 +133,8 @@ def connected_components(members: DataFrame, item: str, group: str) -> DataFrame
         new = (_join(links, shuffled_for_join(group_label, "grp"), ["grp"])
                     .groupBy("item").agg(F.min("glabel").alias("label")))
         new = (_join(new, labels.select("item", F.col("label").alias("_old")), ["item"])
-                  .select("item", F.least("label", "_old").alias("label"), "_old"))
+                  .select("item", F.least("label", "_old").alias("label"), "_old")
+                  .repartition(tasks, "item"))
         new = _cut(new, i)
         changed = new.filter(F.col("label") != F.col("_old")).count()
         if held is not None:

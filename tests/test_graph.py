@@ -145,3 +145,31 @@ def test_rounds_send_no_vertices_through_the_driver(spark, monkeypatch):
     connected_components(edges, "src", "dst").collect()
     assert 0 < ranked < len(plans)
     assert all("SortMergeJoin" in plan and "Broadcast" not in plan for plan in plans)
+
+
+def test_small_rounds_have_few_tasks(spark, monkeypatch):
+    """Rounds have as many tasks as their edges need, not as many as the session's shuffles."""
+    tasks, cut = [], graph._cut
+
+    def watched(df, i):
+        done = cut(df, i)
+        tasks.append(done.rdd.getNumPartitions())
+        return done
+
+    monkeypatch.setattr(graph, "_cut", watched)
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("d", "a", 1.0)], "src string, dst string, w double")
+    pagerank(edges, tol=1e-2).collect()
+    ranked = len(tasks)
+    connected_components(edges, "src", "dst").collect()
+    assert 5 < ranked < len(tasks)
+    assert max(tasks) <= 2
+
+
+def test_season_ranks_are_not_broadcast(spark):
+    # made-up kills in two seasons
+    snapshots = spark.createDataFrame([("p", "n", s, "Gold", d) for s, d in (("S1", "2026-01-01"), ("S2", "2026-03-01"))], S.PROFILE_SNAPSHOT)
+    kills = spark.createDataFrame([(t, b, a) for t in ("2026-02-01", "2026-04-01") for a, b in ("ab", "ba")],
+                                  "event_time string, attacker_account_id string, victim_account_id string")
+    ranks = models.kill_graph_rank_by_season(kills, snapshots)
+    assert ranks.where("previous_rank is not null").count() == 2
+    assert "Broadcast" not in ranks._jdf.queryExecution().executedPlan().toString()
